@@ -14,14 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import gold, silver
+from paddock.session import checkpoint_root
 from paddock.tables import load
 
 
 class Lakehouse:
-    def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None, materialize: bool = False):
         self.spark = spark
         self.root = root
         self.run_date = run_date or dt.date.today()
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, write a frame used by several outputs to the shared
+        checkpoint folder once, cutting its lineage; otherwise leave it lazy."""
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
         return load(self.spark, self.root, name)
@@ -33,7 +43,7 @@ class Lakehouse:
 
     @cached_property
     def flagged_results(self) -> DataFrame:
-        return silver.flag_results(self.table("result_feed"), self.silver_races)
+        return self._keep(silver.flag_results(self.table("result_feed"), self.silver_races))
 
     @cached_property
     def silver_results(self) -> DataFrame:
@@ -57,7 +67,7 @@ class Lakehouse:
 
     @cached_property
     def driver_history(self) -> DataFrame:
-        return gold.driver_history(self.silver_drivers_prepared)
+        return self._keep(gold.driver_history(self.silver_drivers_prepared))
 
     # gold
     @cached_property
@@ -82,7 +92,7 @@ class Lakehouse:
 
     @cached_property
     def fact_results(self) -> DataFrame:
-        return gold.fact_results(self.silver_results, self.silver_races)
+        return self._keep(gold.fact_results(self.silver_results, self.silver_races))
 
     @cached_property
     def agg_constructor_season(self) -> DataFrame:
