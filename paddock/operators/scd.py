@@ -48,3 +48,33 @@ def scd2_from_sequence(
         F.col(sequence_by).alias(start_col),
         F.lead(sequence_by).over(w).alias(end_col),
     )
+
+
+def scd2_tracked_merge(
+    df: DataFrame,
+    keys: Sequence[str],
+    batch_col: str,
+    tracked: Sequence[str],
+    carry: Sequence[str],
+    tie_break: Sequence[str] = ("_source_file",),
+) -> DataFrame:
+    """Result of merging successive batches (by ``batch_col``) into an empty type-2 table.
+
+    Per key and batch the source row is the one with the greatest tie-break
+    columns, then greatest tracked values. The first source row of a key is
+    inserted active; a later one whose tracked columns differ (NULL-safe) from
+    the active row's closes it at the batch time and opens a new active row;
+    any other change is ignored. Because ignored rows always share the active
+    row's tracked values, the comparison with the previous batch's row is the
+    comparison with the active row, so one window replaces the batch loop.
+    """
+    keys, tracked, carry = list(keys), list(tracked), [c for c in carry if c not in keys]
+    cols = list(dict.fromkeys(carry + tracked))
+    point = latest_per_key(df.select(*keys, batch_col, *cols, *tie_break), keys + [batch_col], list(tie_break) + tracked)
+    w = Window.partitionBy(*keys).orderBy(batch_col)
+    t = point.withColumn("__cur", F.struct(*tracked)).withColumn("__prev", F.lag("__cur").over(w))
+    opened = t.where(F.col("__prev").isNull() | ~null_safe_equal(tracked, "__cur", "__prev"))
+    nxt = F.lead(batch_col).over(w)
+    return opened.select(
+        *keys, *cols, F.col(batch_col).alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_active"),
+    )

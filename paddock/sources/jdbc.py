@@ -1,0 +1,27 @@
+"""Foreign tables read in place over JDBC, with filters, limits and aggregates pushed down."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(
+    spark: SparkSession, url: str, table: str, *, properties: dict | None = None,
+    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+    partitions: int | None = None, push_down_limit: bool = True, push_down_aggregate: bool = True,
+) -> DataFrame:
+    """A foreign table as a DataFrame.
+
+    Filters, column pruning, limits and top-n (``pushDownLimit``) and simple
+    aggregates (``pushDownAggregate``) are pushed to the database by Spark's
+    JDBC source. With a numeric ``partition_column`` and bounds the table is
+    read in ``partitions`` parallel range queries.
+    """
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    r = r.option("pushDownLimit", str(push_down_limit).lower()).option("pushDownAggregate", str(push_down_aggregate).lower())
+    for k, v in (properties or {}).items():
+        r = r.option(k, v)
+    if partition_column:
+        r = (r.option("partitionColumn", partition_column).option("lowerBound", lower).option("upperBound", upper)
+             .option("numPartitions", partitions or 8))
+    return r.load()
