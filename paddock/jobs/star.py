@@ -19,9 +19,11 @@ from paddock.tables import load
 
 
 class Lakehouse:
-    def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str | None, run_date: dt.date | None = None, materialize: bool = False,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(tables or {})
         self.run_date = run_date or dt.date.today()
         self.materialize = materialize
 
@@ -34,6 +36,9 @@ class Lakehouse:
         return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
+        """A landed table: an explicitly given frame, else the Parquet table under ``root``."""
+        if name in self.overrides:
+            return self.overrides[name]
         return load(self.spark, self.root, name)
 
     # silver
