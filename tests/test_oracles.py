@@ -2,11 +2,18 @@
 
 import pytest
 
-from paddock.jobs import star
+from paddock.jobs import cdc, push, qa, quality, star, weather
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
     "silver_results": star.silver_results,
+    "qa_log_usage": qa.qa_log_usage,
+    "recent_requests": qa.recent_requests,
+    "snapshot_as_of": cdc.snapshot_as_of,
+    "race_weather_mean": weather.race_weather_mean,
+    "last_user_message": qa.last_user_message,
+    "duplicate_audit": push.duplicate_audit,
+    "one_current_version": quality.one_current_version,
 }
 
 
