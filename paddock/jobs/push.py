@@ -72,8 +72,10 @@ def ingest_typed_contract(spark: SparkSession, root: str) -> DataFrame:
     return typed_contract(load(spark, root, "result_feed")).where("_accepted").drop("_accepted")
 
 
-def typed_contract_rejects(spark: SparkSession, root: str) -> int:
-    return typed_contract(load(spark, root, "result_feed")).where(~F.col("_accepted")).count()
+def typed_contract_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the number of race payloads rejected by the push-record contract."""
+    rejected = typed_contract(load(spark, root, "result_feed")).where(~F.col("_accepted"))
+    return rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
 def _empty_silver(spark: SparkSession, pushed: DataFrame) -> DataFrame:

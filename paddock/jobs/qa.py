@@ -161,3 +161,8 @@ def answers_pivot(spark: SparkSession, root: str) -> DataFrame:
 def score_answers(spark: SparkSession, root: str) -> DataFrame:
     matched = qa.matched_log(load(spark, root, "ask_log"), _questions(spark, root))
     return qa.score_answers(matched, _chunks(spark, root))
+
+
+def conversations_without_user_message(spark: SparkSession, root: str) -> DataFrame:
+    """Conversations with no non-blank user turn: errors of ``last_user_message``."""
+    return qa.conversations_without_user_message(load(spark, root, "conversations"))
