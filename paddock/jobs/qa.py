@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from paddock.operators import retrieval as rt
 from paddock.plans import articles, qa
-from paddock.session import run_folder
+from paddock.session import checkpoint_root, run_folder
 from paddock.tables import load
 
 
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
-    return articles.chunk_pages(articles.newest_revisions(load(spark, root, "article_revisions")))
+    """The chunk table of the newest revisions, written once to the checkpoint folder.
+
+    Retrieval reads it several times (postings, statistics, filters, titles);
+    checkpointing computes the chunking once and cuts the lineage.
+    """
+    checkpoint_root(spark)
+    chunks = articles.chunk_pages(articles.newest_revisions(load(spark, root, "article_revisions")))
+    return chunks.checkpoint(eager=True)
 
 
 def _questions(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +87,8 @@ def embedding_index_sync(spark: SparkSession, root: str, index_dir: str | None =
     return sync_index(_chunks(spark, root), index_dir).select("chunk_id", "chunk_size", "page_id", "category", "embedding")
 
 
-def _vectors(spark: SparkSession, root: str, chunk_size: int = 400):
-    chunks = _chunks(spark, root).where(F.col("chunk_size") == chunk_size)
+def _vectors(spark: SparkSession, root: str, chunk_size: int = 400, chunks: DataFrame | None = None):
+    chunks = (chunks if chunks is not None else _chunks(spark, root)).where(F.col("chunk_size") == chunk_size)
     index = rt.embed(chunks.select("chunk_id", "category", "chunk_text"), "chunk_text")
     qs = rt.embed(_questions(spark, root).select("id", "question", "category"), "question")
     return qs, index
@@ -98,7 +105,7 @@ def hybrid_retrieve(spark: SparkSession, root: str, k: int = 5, depth: int = 20)
     chunks = _chunks(spark, root)
     questions = _questions(spark, root)
     kw = keyword_hits(questions, chunks, 400, depth, True)
-    qs, index = _vectors(spark, root)
+    qs, index = _vectors(spark, root, chunks=chunks)
     vec = rt.exact_vector_topk(qs, index, depth, filter_on=("category", "category"))
     return rt.reciprocal_rank_fusion([kw, vec], k).select("id", "rank", "chunk_id", "score")
 

@@ -39,16 +39,18 @@ def latest_per_key(
     rest = [c for c in cols if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     pick = F.max(packed) if newest else F.min(packed)
+    group = list(keys)
     if keep_null_keys:
+        # Rows with a NULL key get a group of their own within the same single
+        # pass (the row id is stable for a given input split), so the input is
+        # read and transformed once.
         any_null = F.lit(False)
         for k in keys:
             any_null = any_null | F.col(k).isNull()
-        keyed = df.where(~any_null)
-        loose = df.where(any_null)
-    else:
-        keyed, loose = df, None
-    reduced = keyed.groupBy(*keys).agg(pick.alias("__row")).select(*keys, "__row.*").select(*cols)
-    return reduced if loose is None else reduced.unionByName(loose)
+        df = df.withColumn("__own", F.when(any_null, F.monotonically_increasing_id()))
+        group.append("__own")
+    reduced = df.groupBy(*group).agg(pick.alias("__row"))
+    return reduced.select(*keys, "__row.*").select(*cols)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:

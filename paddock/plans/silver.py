@@ -69,9 +69,10 @@ def parse_results(feed: DataFrame, topic: str = RACE_TOPIC, extra_types: dict |
     if extra_types:
         types.update(extra_types)
     wanted = [f for f in RESULT_FIELDS if f in types]
-    msgs = feed.where(F.col("topic") == topic).select(
-        "raw_json", "broker_ts", "kafka_offset", "_ingested_at", *payload_fields("raw_json", wanted)
-    )
+    from paddock.tables import spread
+
+    raw = spread(feed.where(F.col("topic") == topic).select("raw_json", "broker_ts", "kafka_offset", "_ingested_at"))
+    msgs = raw.select("raw_json", "broker_ts", "kafka_offset", "_ingested_at", *payload_fields("raw_json", wanted))
     return msgs.select(
         *[_typed(F.col(f), types[f]).alias(f) for f in wanted],
         "_ingested_at", "broker_ts", "kafka_offset", "raw_json",

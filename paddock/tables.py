@@ -12,3 +12,19 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root``; Parquet keeps pushdown and pruning."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the session's parallelism when its scan has fewer splits.
+
+    A table landed as a few large row groups is read by a few tasks; for the
+    CPU-heavy parsing that follows, spreading it first uses every core. Large
+    inputs already have at least as many splits and are left untouched, so
+    this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
