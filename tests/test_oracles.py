@@ -14,10 +14,25 @@ JOBS = {
     "last_user_message": qa.last_user_message,
     "duplicate_audit": push.duplicate_audit,
     "one_current_version": quality.one_current_version,
+    "silver_races": star.silver_races,
+    "dim_race": star.dim_race,
+    "silver_circuits": star.silver_circuits,
+    "dim_circuit": star.dim_circuit,
+    "silver_constructors": star.silver_constructors,
+    "dim_constructor": star.dim_constructor,
+    "dim_driver": star.dim_driver,
+    "fact_results": star.fact_results,
+    "agg_constructor_season": star.agg_constructor_season,
+    "agg_driver_season": star.agg_driver_season,
+    "agg_driver_circuit": star.agg_driver_circuit,
+    "driver_standing": star.driver_standing,
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_matches_reference_sql(spark, sf001, name):
-    job = JOBS[name]
-    assert_same_bag(job(spark, sf001), sf001, sql_text(name))
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/{folder}"
+    assert_same_bag(JOBS[name](spark, root), root, sql_text(name))
