@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paddock.functions.parse import null_tokens, parse_double, parse_integer
 from paddock.operators.keys import latest_per_key
 from paddock.operators.merge import hash_guarded_upsert, merge_counts
-from paddock.plans.silver import RACE_TOPIC, payload_fields
+from paddock.plans.silver import RACE_TOPIC, with_payload
 from paddock.session import checkpoint_root
 from paddock.tables import load
 
@@ -55,7 +55,7 @@ def typed_contract(feed: DataFrame) -> DataFrame:
         msgs.select("topic", "kafka_partition", "kafka_offset", "raw_json", "broker_ts", "_ingested_at"),
         ["topic", "kafka_partition", "kafka_offset"], ["_ingested_at"], newest=False,
     )
-    text = once.select("topic", "kafka_partition", "kafka_offset", "broker_ts", *payload_fields("raw_json", list(CONTRACT)))
+    text = with_payload(once, ["topic", "kafka_partition", "kafka_offset", "broker_ts"], "raw_json", list(CONTRACT))
     typed = text.select(
         *[_cast(_trimmed(F.col(k)), t).alias(name) for k, (name, t) in CONTRACT.items()],
         F.concat_ws(":", "topic", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string")).alias("_source_file"),

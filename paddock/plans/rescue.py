@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import typed
-from paddock.plans.silver import payload_fields
+from paddock.plans.silver import with_payload
+from paddock.tables import spread
 
 # Schema of rescued-data typing of a race result payload.
 RESCUE_SCHEMA = {
@@ -22,13 +23,11 @@ def type_with_rescue(df: DataFrame, schema: dict[str, str] = RESCUE_SCHEMA, json
     Only rows whose payload is a JSON object are typed. NULL tokens, JSON
     null and missing keys give NULL and are not rescued.
     """
-    objects = df.where(F.json_object_keys(F.col(json_col)).isNotNull())
-    text = objects.select(*keep, *payload_fields(json_col, list(schema)))
+    objects = spread(df.where(F.json_object_keys(F.col(json_col)).isNotNull()))
+    text = with_payload(objects, list(keep), json_col, list(schema))
     typed_cols = {f: typed(F.col(f), t) for f, t in schema.items()}
-    failed = F.map_filter(
-        F.create_map(*[x for f in schema for x in (F.lit(f), F.when(F.col(f).isNotNull() & typed_cols[f].isNull(), F.col(f)))]),
-        lambda k, v: v.isNotNull(),
-    )
-    out = text.select(*keep, *[typed_cols[f].alias(f) for f in schema], failed.alias("__failed"))
-    rescued = F.when(F.size("__failed") > 0, F.to_json("__failed"))
-    return out.withColumn("_rescued_data", rescued).drop("__failed")
+    out = text.select(*keep, *[F.col(f).alias(f"__text_{f}") for f in schema], *[typed_cols[f].alias(f) for f in schema])
+    # to_json drops NULL fields, so only the values that failed their type remain.
+    failed = F.struct(*[F.when(F.col(f"__text_{f}").isNotNull() & F.col(f).isNull(), F.col(f"__text_{f}")).alias(f) for f in schema])
+    rescued = F.nullif(F.to_json(failed), F.lit("{}"))
+    return out.withColumn("_rescued_data", rescued).drop(*[f"__text_{f}" for f in schema])

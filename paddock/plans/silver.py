@@ -56,13 +56,25 @@ def payload_fields(json_col: str = "raw_json", fields=RESULT_FIELDS) -> list[Col
     """Each payload field as text: JSON strings as they are, numbers as their text.
 
     JSON null, a missing key, the ``\\N`` token and the empty string give NULL;
-    an unparseable payload gives NULL in every field.
+    an unparseable payload gives NULL in every field. Prefer ``with_payload``,
+    which parses each payload once.
     """
     schema = ", ".join(f"`{f}` string" for f in fields)
     parsed = F.from_json(F.col(json_col), schema)
     return [null_tokens(parsed.getField(f)).alias(f) for f in fields]
 
 
+def with_payload(df: DataFrame, keep: list[str], json_col: str = "raw_json", fields=RESULT_FIELDS) -> DataFrame:
+    """``keep`` columns plus every payload field as text, parsing each payload once.
+
+    The parsed struct is its own projection; because it is expensive and used
+    by several columns, the optimizer keeps it as one evaluation per row.
+    """
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    parsed = df.select(*keep, F.from_json(F.col(json_col), schema).alias("__payload"))
+    return parsed.select(*keep, *[null_tokens(F.col("__payload").getField(f)).alias(f) for f in fields])
+
+
 def parse_results(feed: DataFrame, topic: str = RACE_TOPIC, extra_types: dict | None = None) -> DataFrame:
     """Bronze messages of one topic → typed result columns plus message metadata."""
     types = dict(RESULT_TYPES)
@@ -72,7 +84,7 @@ def parse_results(feed: DataFrame, topic: str = RACE_TOPIC, extra_types: dict |
     from paddock.tables import spread
 
     raw = spread(feed.where(F.col("topic") == topic).select("raw_json", "broker_ts", "kafka_offset", "_ingested_at"))
-    msgs = raw.select("raw_json", "broker_ts", "kafka_offset", "_ingested_at", *payload_fields("raw_json", wanted))
+    msgs = with_payload(raw, ["raw_json", "broker_ts", "kafka_offset", "_ingested_at"], "raw_json", wanted)
     return msgs.select(
         *[_typed(F.col(f), types[f]).alias(f) for f in wanted],
         "_ingested_at", "broker_ts", "kafka_offset", "raw_json",
