@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.jobs import cdc, push, qa, quality, star, weather
+from paddock.jobs import cdc, ingest, push, qa, quality, star, weather
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
@@ -26,6 +26,7 @@ JOBS = {
     "agg_driver_season": star.agg_driver_season,
     "agg_driver_circuit": star.agg_driver_circuit,
     "driver_standing": star.driver_standing,
+    "ingest_rescued_data": ingest.ingest_rescued_data,
 }
 
 
