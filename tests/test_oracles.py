@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.jobs import cdc, ingest, push, qa, quality, star, weather
+from paddock.jobs import cdc, governance, ingest, push, qa, quality, star, weather
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
@@ -35,6 +35,11 @@ JOBS = {
     "top_drivers_per_circuit": star.top_drivers_per_circuit,
     "orphan_keys": quality.orphan_keys,
     "quarantine_results": star.quarantine_results,
+    "driver_weather_analytics": weather.driver_weather_analytics,
+    "wet_driver_groups": weather.wet_driver_groups,
+    "change_feed_diff": cdc.change_feed_diff,
+    "apply_row_edits": cdc.apply_row_edits,
+    "role_visibility_audit": governance.role_visibility_audit,
 }
 
 
