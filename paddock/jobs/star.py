@@ -250,3 +250,11 @@ def top_drivers_per_circuit(spark: SparkSession, root: str) -> DataFrame:
     from paddock.plans import marts
     lh = Lakehouse(spark, root)
     return marts.top_drivers_per_circuit(lh.agg_driver_circuit)
+
+
+
+def silver_circuit_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Count of typed circuits breaking the coordinate warning rule (rows are kept, not dropped)."""
+    from paddock.operators.quality import violation_counts
+
+    return violation_counts(Lakehouse(spark, root).silver_circuits, silver.circuit_warnings())

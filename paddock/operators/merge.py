@@ -74,3 +74,29 @@ def merge_counts(before: DataFrame, after: DataFrame, keys: Sequence[str], ignor
         F.count_if(F.col("__hb").isNull()).alias("inserted"),
         F.count_if(F.col("__hb").isNotNull() & (F.col("__ha") != F.col("__hb"))).alias("updated"),
     )
+
+
+def scoped_sync_merge(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    scope: Sequence[str],
+    compare: Sequence[str],
+) -> DataFrame:
+    """Make ``target`` match ``source`` within the scopes the source touches.
+
+    ``scope`` columns name the units a batch refreshes (for example a page):
+    target rows of a touched scope are replaced by the source rows, except
+    that a row whose ``compare`` columns are unchanged keeps its stored
+    version; rows of a touched scope absent from the source are deleted, so a
+    scope that now yields nothing is cleared; other scopes are untouched.
+    ``source`` may carry scope rows with no keyed rows to clear them.
+    """
+    key, scope, compare = list(key), list(scope), list(compare)
+    touched = source.select(*scope).distinct()
+    keyed = source.where(F.col(key[0]).isNotNull())
+    in_scope = target.join(touched, scope, "left_semi")
+    unchanged = in_scope.join(keyed.select(*key, *compare), key + compare, "left_semi")
+    changed = keyed.join(unchanged.select(*key), key, "left_anti")
+    rest = target.join(touched, scope, "left_anti")
+    return rest.unionByName(unchanged).unionByName(changed.select(*target.columns))

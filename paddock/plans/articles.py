@@ -54,3 +54,22 @@ def chunk_pages(pages: DataFrame, sizes=CHUNK_SIZES) -> DataFrame:
         F.col("chunk_size").cast("int").alias("chunk_size"), "page_id", "title", "category", "section", "chunk_index",
         chunk_text.alias("chunk_text"), count_tokens(chunk_text).alias("token_count"), "url", "revision_id",
     )
+
+
+def normalize_page_responses(raw: DataFrame, order: str = "requested_at") -> DataFrame:
+    """Landed page API responses → one page row per ``page_id``.
+
+    Each response carries a JSON body with a ``pages`` list; the first page of a
+    response is taken, missing pages and pages with empty text are dropped, and
+    the earliest request of a page wins.
+    """
+    schema = "pages array<struct<pageid:bigint, title:string, missing:boolean, extract:string, fullurl:string>>"
+    body = F.from_json(F.col("body"), schema)
+    page = F.get(body.getField("pages"), 0)
+    rows = raw.select(order, page.alias("p")).where(
+        F.col("p").isNotNull() & ~F.coalesce(F.col("p.missing"), F.lit(False))
+        & (F.coalesce(F.length(F.trim(F.col("p.extract"))), F.lit(0)) > 0)
+    )
+    first = rows.groupBy(F.col("p.pageid").alias("page_id")).agg(F.min(F.struct(order, "p")).alias("m"))
+    return first.select("page_id", F.col("m.p.title").alias("title"), F.col("m.p.fullurl").alias("url"),
+                        F.col("m.p.extract").alias("text"), F.col(f"m.{order}").alias(order))

@@ -228,3 +228,27 @@ def score_answers(matched: DataFrame, chunks: DataFrame) -> DataFrame:
         F.round(F.coalesce(overlap(F.col("answer"), F.col("question")), F.lit(0.0)), 4).alias("relevance"),
         F.when(F.col("config") != "no_rag", F.round(F.coalesce(overlap(F.col("context"), F.col("answer")), F.lit(0.0)), 4)).alias("groundedness"),
     )
+
+
+def request_log_rows(answers: DataFrame, questions: DataFrame, requested_at, model: str = "extractive") -> DataFrame:
+    """Request-log rows for answers: one per answer, in the log's columns."""
+    q = questions.select("id", "question")
+    j = answers.join(q, "id", "left")
+    size = F.when(F.col("config") != "no_rag", F.regexp_extract("config", r"(\d+)$", 1).cast("int"))
+    return j.select(
+        F.sha2(F.concat_ws("|", "id", "config", F.lit(str(requested_at))), 256).alias("request_id"),
+        F.lit(requested_at).cast("timestamp").alias("requested_at"),
+        F.lit(None).cast("string").alias("user_name"), "question", F.lit(None).cast("string").alias("category_filter"),
+        (F.col("config") != "no_rag").alias("use_retrieval"), F.lit(None).cast("string").alias("index_name"),
+        size.alias("chunk_size"),
+        F.when(F.col("config") != "no_rag", F.col("chunk_ids")).alias("retrieved_chunk_ids"),
+        "answer", F.lit(model).alias("model"), "prompt_tokens", "completion_tokens", "latency_ms",
+    )
+
+
+def append_request_log(answers: DataFrame, questions: DataFrame, log_path: str, requested_at) -> DataFrame:
+    """Append one request-log row per answer and return the appended rows."""
+    rows = request_log_rows(answers, questions, requested_at)
+    rows.write.mode("append").parquet(log_path)
+    spark = answers.sparkSession
+    return spark.read.parquet(log_path).where(F.col("requested_at") == F.lit(requested_at).cast("timestamp"))

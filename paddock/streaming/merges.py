@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.merge import hash_guarded_upsert
+from paddock.operators.merge import hash_guarded_upsert, scoped_sync_merge
 from paddock.operators.scd import scd2_from_sequence
 from paddock.plans import articles, silver
 from paddock.streaming.state import VersionedTable, run_until_caught_up
@@ -108,11 +108,10 @@ def stream_chunk_refresh(stream: DataFrame, state_root: str, checkpoint: str) ->
         if prev_chunks is None:
             nxt = fresh
         else:
-            old_scope = prev_chunks.join(pages, "page_id", "left_semi")
-            keep_old = old_scope.join(fresh.select("chunk_id", "chunk_text", "revision_id"),
-                                      ["chunk_id", "chunk_text", "revision_id"], "left_semi")
-            changed = fresh.join(keep_old.select("chunk_id"), "chunk_id", "left_anti")
-            nxt = prev_chunks.join(pages, "page_id", "left_anti").unionByName(keep_old).unionByName(changed)
+            scope_rows = pages.select(*[F.lit(None).cast(t).alias(c) if c != "page_id" else F.col("page_id")
+                                        for c, t in fresh.dtypes])
+            source = fresh.unionByName(scope_rows.join(fresh.select("page_id"), "page_id", "left_anti"))
+            nxt = scoped_sync_merge(prev_chunks, source, ["chunk_id"], ["page_id"], ["chunk_text", "revision_id"])
         chunks.write(nxt, batch_id)
         rev = newest.select("page_id", "revision_id")
         seen.write(rev if prev_seen is None else prev_seen.join(pages, "page_id", "left_anti").unionByName(rev), batch_id)

@@ -28,3 +28,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as Parquet (``overwrite`` replaces rows and schema, ``append`` adds) and read it back."""
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unsupported mode {mode!r}")
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -194,3 +194,30 @@ def test_bm25_matches_direct_formula(spark):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_scoped_sync_merge_only_touches_batch_scopes(spark):
+    schema = "chunk_id string, page_id int, chunk_text string, rev int, stamp int"
+    target = spark.createDataFrame([("1_a", 1, "x", 1, 0), ("1_b", 1, "y", 1, 0), ("2_a", 2, "z", 1, 0), ("3_a", 3, "w", 1, 0)], schema)
+    source = spark.createDataFrame([("1_a", 1, "x", 1, 5), ("1_c", 1, "new", 2, 5), (None, 3, None, None, None)], schema)
+    got = sorted((r.chunk_id, r.stamp) for r in
+                 __import__("paddock.operators.merge", fromlist=["x"]).scoped_sync_merge(
+                     target, source, ["chunk_id"], ["page_id"], ["chunk_text", "rev"]).collect())
+    # 1_a unchanged keeps its stamp, 1_b deleted, 1_c inserted, page 2 untouched, page 3 cleared
+    assert got == [("1_a", 0), ("1_c", 5), ("2_a", 0)]
+
+
+def test_normalize_page_responses_first_request_wins(spark):
+    from paddock.plans.articles import normalize_page_responses
+
+    # made-up API responses for the test
+    rows = [
+        (1, '{"pages": [{"pageid": 10, "title": "A", "extract": "first", "fullurl": "u"}]}'),
+        (2, '{"pages": [{"pageid": 10, "title": "A", "extract": "second", "fullurl": "u"}]}'),
+        (3, '{"pages": [{"pageid": 11, "title": "B", "missing": true}]}'),
+        (4, '{"pages": [{"pageid": 12, "title": "C", "extract": "  "}]}'),
+        (5, 'not json'),
+    ]
+    raw = spark.createDataFrame(rows, "requested_at int, body string")
+    got = [(r.page_id, r.text) for r in normalize_page_responses(raw).collect()]
+    assert got == [(10, "first")]

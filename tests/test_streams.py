@@ -1,6 +1,7 @@
 """Streams: a restart with no new input changes nothing; streaming equals batch."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,25 @@ def test_silver_and_quarantine_partition_the_deduplicated_input(spark):
     nulls = bad.where(F.col("resultId").isNull())
     assert nulls.where(~F.array_contains("_failed_rules", "valid_result_id")).count() == 0
     assert bad.where(F.size("_failed_rules") == 0).count() == 0
+
+
+def test_chunk_stream_over_many_batches_equals_batch_chunking(spark, sf0001, tmp_path):
+    from paddock.jobs import articles
+    from paddock.streaming import merges
+
+    rev = spark.read.parquet(f"{sf0001}/article_revisions.parquet")
+    # land the revisions in three files: newest revisions first, older ones arriving afterwards
+    ordered = rev.withColumn("__r", F.row_number().over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("page_id").orderBy(F.desc("revision_id"))))
+    for i, cond in enumerate([F.col("__r") == 1, F.col("__r") == 2, F.col("__r") > 2]):
+        ordered.where(cond).drop("__r").coalesce(1).write.parquet(f"{tmp_path}/landing/part{i}")
+    files = sorted(str(p) for p in (tmp_path / "landing").glob("part*/*.parquet"))
+    for i, f in enumerate(files):
+        (tmp_path / "flat").mkdir(exist_ok=True)
+        (tmp_path / "flat" / f"{i:03d}.parquet").write_bytes(Path(f).read_bytes())
+    stream = spark.readStream.schema(rev.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "flat"))
+    out = merges.stream_chunk_refresh(stream, f"{tmp_path}/state", f"{tmp_path}/ck")
+    want = articles.chunk_articles(spark, sf0001)
+    cols = ["chunk_id", "chunk_size", "page_id", "section", "chunk_index", "chunk_text", "token_count", "revision_id"]
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(out.select(*cols).collect(), key=key) == sorted(want.select(*cols).collect(), key=key)
