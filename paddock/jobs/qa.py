@@ -121,8 +121,21 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
     return _prompts(spark, root).select("id", "config", "user_message")
 
 
-def batch_answer(spark: SparkSession, root: str, generate: qa.Generator = qa.extractive_answer) -> DataFrame:
-    return qa.batch_answer(_prompts(spark, root), generate)
+def batch_answer(spark: SparkSession, root: str, generate: qa.Generator = qa.extractive_answer,
+                 log_path: str | None = None) -> DataFrame:
+    """Answers for every question and configuration, each appended to the request log.
+
+    The answers are checkpointed before logging so the model runs once and the
+    logged rows equal the returned ones.
+    """
+    import datetime as dt
+
+    checkpoint_root(spark)
+    answers = qa.batch_answer(_prompts(spark, root), generate).checkpoint(eager=True)
+    log_path = log_path or f"{checkpoint_root(spark)}/paddock/request_log"
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    qa.append_request_log(answers, _questions(spark, root), log_path, now)
+    return answers
 
 
 def last_user_message(spark: SparkSession, root: str) -> DataFrame:
