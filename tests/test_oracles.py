@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.jobs import cdc, governance, ingest, push, qa, quality, star, weather
+from paddock.jobs import cdc, governance, ingest, layout, push, qa, quality, star, weather
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
@@ -40,6 +40,15 @@ JOBS = {
     "change_feed_diff": cdc.change_feed_diff,
     "apply_row_edits": cdc.apply_row_edits,
     "role_visibility_audit": governance.role_visibility_audit,
+    "sprint_results_silver": star.sprint_results_silver,
+    "pushed_results_upsert": push.pushed_results_upsert,
+    "ingest_typed_contract": push.ingest_typed_contract,
+    "driver_scd2_merge": ingest.driver_scd2_merge,
+    "evolve_append": layout.evolve_append,
+    "rename_drop_columns": layout.rename_drop_columns,
+    "volume_drop_alert": quality.volume_drop_alert,
+    "answers_pivot": qa.answers_pivot,
+    "encode_json_events": layout.encode_json_events,
 }
 
 
