@@ -40,11 +40,10 @@ def cleaned(revisions: DataFrame) -> DataFrame:
 
 def chunk_pages(pages: DataFrame, sizes=CHUNK_SIZES) -> DataFrame:
     """Chunk rows of the given page revisions (one revision per page) at every size."""
-    text = pages.select("page_id", clean_text("text").alias("clean_text"))
-    sections = split_sections(text)
-    chunks = chunk_sections(sections, sizes)
-    info = pages.select("page_id", "title", "category", "url", "revision_id")
-    j = chunks.join(info, "page_id", "inner")
+    info = ["title", "category", "url", "revision_id"]
+    text = pages.select("page_id", *info, clean_text("text").alias("clean_text"))
+    sections = split_sections(text, carry=info)
+    j = chunk_sections(sections, sizes, carry=info)
     w = Window.partitionBy("page_id", "chunk_size").orderBy("section_index", "chunk_pos")
     idx = (F.row_number().over(w) - 1).cast("int")
     j = j.withColumn("chunk_index", idx)
