@@ -30,8 +30,16 @@ def ingest_revisions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
-    """The newest revision (greatest ``revision_id``) of every page."""
-    return latest_per_key(revisions, "page_id", ["revision_id"])
+    """The newest revision (greatest ``revision_id``) of every page.
+
+    Revisions are first partitioned by page, so the choice and all later
+    per-page text work (cleaning, sections, chunks) run on that partitioning.
+    """
+    from paddock.tables import by_key
+
+    if revisions.isStreaming:
+        return latest_per_key(revisions, "page_id", ["revision_id"])
+    return latest_per_key(by_key(revisions, "page_id"), "page_id", ["revision_id"])
 
 
 def cleaned(revisions: DataFrame) -> DataFrame:

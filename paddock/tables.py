@@ -36,3 +36,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
         raise ValueError(f"unsupported mode {mode!r}")
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def by_key(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition by ``cols`` into a fixed number of partitions for CPU-heavy per-key work.
+
+    The count is the larger of ``spark.sql.shuffle.partitions`` and the default
+    parallelism. A fixed count is not coalesced by adaptive execution, which
+    would otherwise size partitions by bytes and leave text-processing stages
+    on a few tasks; later per-key steps reuse this partitioning.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)
