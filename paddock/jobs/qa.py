@@ -17,9 +17,11 @@ def _chunks(spark: SparkSession, root: str) -> DataFrame:
     Retrieval reads it several times (postings, statistics, filters, titles);
     checkpointing computes the chunking once and cuts the lineage.
     """
+    from paddock.functions.text import terms
+
     checkpoint_root(spark)
     chunks = articles.chunk_pages(articles.newest_revisions(load(spark, root, "article_revisions")))
-    return chunks.checkpoint(eager=True)
+    return chunks.withColumn("terms", terms("chunk_text")).checkpoint(eager=True)
 
 
 def _questions(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +32,8 @@ def keyword_hits(questions: DataFrame, chunks: DataFrame, chunk_size: int = 400,
     if use_category:
         rt.check_categories(questions, articles.CATEGORIES)
     docs = chunks.where(F.col("chunk_size") == chunk_size)
-    return rt.bm25(questions, docs, k, filter_on=("category", "category") if use_category else None)
+    d_terms = "terms" if "terms" in chunks.columns else None
+    return rt.bm25(questions, docs, k, filter_on=("category", "category") if use_category else None, d_terms=d_terms)
 
 
 def keyword_retrieve(spark: SparkSession, root: str, chunk_size: int = 400, k: int = 5, use_category: bool = True) -> DataFrame:
