@@ -1,6 +1,6 @@
 -- Newest daily message count per topic against the previous day's, with drop alerts.
 WITH log AS (
-  SELECT topic AS table_name, CAST(_ingested_at AS DATE)::TIMESTAMP AS log_ts, count(*) AS rows_num
+  SELECT topic AS table_name, CAST(timezone('UTC', _ingested_at) AS DATE)::TIMESTAMP AS log_ts, count(*) AS rows_num
   FROM result_feed GROUP BY ALL
 ),
 r AS (
