@@ -221,3 +221,15 @@ def test_normalize_page_responses_first_request_wins(spark):
     raw = spark.createDataFrame(rows, "requested_at int, body string")
     got = [(r.page_id, r.text) for r in normalize_page_responses(raw).collect()]
     assert got == [(10, "first")]
+
+
+def test_index_sync_embeds_only_new_or_changed_and_drops_removed(spark, tmp_path):
+    from paddock.jobs.qa import sync_index
+
+    schema = "chunk_id string, chunk_size int, page_id bigint, category string, chunk_text string"
+    first = spark.createDataFrame([("a", 400, 1, "team", "x"), ("b", 400, 1, "team", "y"), ("c", 400, 2, None, "z")], schema)
+    mark = lambda v: (lambda text: F.array(F.lit(v).cast("float")))
+    sync_index(first, str(tmp_path), mark(1.0))
+    second = spark.createDataFrame([("a", 400, 1, "team", "x"), ("b", 400, 1, "team", "y2"), ("d", 400, 3, "team", "w")], schema)
+    out = {r.chunk_id: r.embedding[0] for r in sync_index(second, str(tmp_path), mark(2.0)).collect()}
+    assert out == {"a": 1.0, "b": 2.0, "d": 2.0}
