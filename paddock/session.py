@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         # Keep one JSON parse per payload instead of one per extracted field.
         .config("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files of frames that are no longer referenced are removed by Spark.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
