@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.jobs import cdc, governance, ingest, layout, push, qa, quality, star, weather
+from paddock.jobs import cdc, governance, ingest, layout, push, qa, quality, star, streams, weather
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
@@ -57,6 +57,10 @@ JOBS = {
     "customer_cdc_load": cdc.customer_cdc_load,
     "profile_tables": quality.profile_tables,
     "cdc_catchup_history": cdc.cdc_catchup_history,
+    "results_bronze_stream": streams.results_bronze_stream,
+    "article_ingest": streams.article_ingest_stream,
+    "silver_drivers_prepared": streams.silver_drivers_prepared,
+    "driver_history_scd2": streams.driver_history_scd2_stream,
 }
 
 
