@@ -26,7 +26,7 @@ def clean_text(c) -> Column:
     spaces and tabs → one space, spaces around LF removed, three or more LF → two,
     outer whitespace stripped. Cleaning twice equals cleaning once."""
     t = F.regexp_replace(_c(c), "\r\n", "\n")
-    t = F.regexp_replace(t, " ", " ")
+    t = F.regexp_replace(t, "\u00a0", " ")
     t = F.regexp_replace(t, "[ \t]+", " ")
     t = F.regexp_replace(t, " *\n *", "\n")
     t = F.regexp_replace(t, "\n{3,}", "\n\n")
