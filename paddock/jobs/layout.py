@@ -58,7 +58,7 @@ RACE_FIELDS = ["raceId", "year", "round", "circuitId", "name", "date", "time", "
 def encode_json_events(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Race rows as JSON payloads: ``\\N`` and empty text become JSON null, keys kept."""
     races = load(spark, root, "race_files")
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
     fields = [null_tokens(c).alias(c) for c in RACE_FIELDS]
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return races.select(

@@ -101,7 +101,7 @@ def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     state = _empty_silver(spark, pushed)
     out = []
-    clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = dt.datetime.now(dt.timezone.utc)
     for n, batch in enumerate(loads, start=1):
         nxt = upsert_pushed(state, batch, processed_at=clock).checkpoint(eager=True)
         counts = merge_counts(state, nxt, ["result_id"], ignore=["_processed_at"]).first()

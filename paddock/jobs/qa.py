@@ -136,7 +136,7 @@ def batch_answer(spark: SparkSession, root: str, generate: qa.Generator = qa.ext
     checkpoint_root(spark)
     answers = qa.batch_answer(_prompts(spark, root), generate).checkpoint(eager=True)
     log_path = log_path or f"{checkpoint_root(spark)}/paddock/request_log"
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     qa.append_request_log(answers, _questions(spark, root), log_path, now)
     return answers
 

@@ -14,7 +14,7 @@ from paddock.session import checkpoint_root
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def gold_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -136,10 +136,11 @@ def volume_log(spark: SparkSession, root: str, log_path: str | None = None, now:
 
 def feed_volume_log(feed: DataFrame) -> DataFrame:
     """A daily volume log of the message feed: rows per topic and UTC ingestion date."""
-    day = F.to_date("_ingested_at")
+    # Days since the epoch in UTC, so the dates do not depend on the session time zone.
+    day = F.floor(F.unix_seconds("_ingested_at") / 86400)
     return feed.groupBy(F.col("topic").alias("table_name"), day.alias("d")).agg(
         F.count(F.lit(1)).alias("rows_num")
-    ).select("table_name", "rows_num", F.col("d").cast("timestamp").alias("log_ts"))
+    ).select("table_name", "rows_num", F.timestamp_seconds(F.col("d") * 86400).alias("log_ts"))
 
 
 def volume_drop_alert(spark: SparkSession, root: str, threshold: float = -20.0) -> DataFrame:

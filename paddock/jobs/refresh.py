@@ -89,7 +89,7 @@ def medallion_refresh(
         save_gold("agg_driver_season", gold.agg_driver_season(fact, races))
         save_gold("agg_driver_circuit", gold.agg_driver_circuit(fact, races))
 
-    append_volume_log(gold_written, f"{out}/volume_log", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    append_volume_log(gold_written, f"{out}/volume_log", dt.datetime.now(dt.timezone.utc))
     gate = checks.quality_gate(checks.declarative_reports(gold_written), checks.row_counts(gold_written))
     checks.enforce_gate(gate)
     return spark.createDataFrame(written, "table_name string, rows bigint")
