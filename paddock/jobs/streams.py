@@ -60,3 +60,21 @@ def chunk_refresh_stream(spark: SparkSession, root: str, work: str | None = None
     out = merges.stream_chunk_refresh(stream, f"{work}/state", f"{work}/checkpoint")
     return out.select("chunk_id", "chunk_size", "page_id", "section", "chunk_index", "chunk_text", "token_count",
                       "revision_id", "_chunked_at")
+
+
+def _silver_stream(spark: SparkSession, root: str, work: str | None):
+    from paddock.jobs.star import Lakehouse
+
+    work = work or run_folder(spark, "silver_results")
+    stream = table_stream(spark, root, "result_feed")
+    return merges.stream_silver_results(stream, Lakehouse(spark, root).silver_races, f"{work}/state", f"{work}/checkpoint")
+
+
+def silver_results_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Silver results maintained from the bronze message stream."""
+    return _silver_stream(spark, root, work)[0]
+
+
+def quarantine_results_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The quarantine twin of the streamed silver results."""
+    return _silver_stream(spark, root, work)[1]

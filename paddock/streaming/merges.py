@@ -118,3 +118,39 @@ def stream_chunk_refresh(stream: DataFrame, state_root: str, checkpoint: str) ->
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return chunks.latest()
+
+
+def stream_silver_results(stream: DataFrame, races: DataFrame, state_root: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Silver results and their quarantine kept current from the bronze message stream.
+
+    Each batch is parsed and merged into the newest-message-per-result table:
+    only the results the batch touches are re-reduced, rows with a NULL result
+    id are appended as they come. Silver and quarantine are then cut from the
+    flagged table, so together they always hold the deduplicated input.
+    Returns (silver, quarantine) after the stream has caught up.
+    """
+    spark = stream.sparkSession
+    dedup = VersionedTable(spark, f"{state_root}/deduplicated")
+    flagged_t = VersionedTable(spark, f"{state_root}/flagged")
+    race_ids = races.select(F.col("raceId").alias("__race")).distinct()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        parsed = silver.parse_results(batch)
+        prev = dedup.before(batch_id)
+        if prev is None:
+            nxt = silver.dedupe_results(parsed)
+        else:
+            touched = parsed.where(F.col("resultId").isNotNull()).select("resultId").distinct()
+            kept = prev.join(touched, "resultId", "left_anti")
+            again = prev.join(touched, "resultId", "left_semi").unionByName(parsed.where(F.col("resultId").isNotNull()))
+            nxt = kept.unionByName(silver.dedupe_results(again)).unionByName(parsed.where(F.col("resultId").isNull()))
+        current = dedup.write(nxt, batch_id)
+        joined = current.join(race_ids, current["raceId"] == race_ids["__race"], "left")
+        rules = silver.result_rules(F.col("__race").isNotNull())
+        from paddock.operators.quality import all_pass, failed_rules
+        flagged = joined.select(*current.columns, all_pass(rules).alias("_passed"), failed_rules(rules).alias("_failed_rules"))
+        flagged_t.write(flagged, batch_id)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
+    final = flagged_t.latest()
+    return silver.silver_results_from_flagged(final), silver.quarantine_results_from_flagged(final)

@@ -78,3 +78,23 @@ def test_chunk_stream_over_many_batches_equals_batch_chunking(spark, sf0001, tmp
     cols = ["chunk_id", "chunk_size", "page_id", "section", "chunk_index", "chunk_text", "token_count", "revision_id"]
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(out.select(*cols).collect(), key=key) == sorted(want.select(*cols).collect(), key=key)
+
+
+def test_silver_results_stream_over_batches_equals_batch(spark, sf0001, tmp_path):
+    from paddock.jobs.star import Lakehouse
+    from paddock.streaming import merges
+
+    feed = spark.read.parquet(f"{sf0001}/result_feed.parquet")
+    # land the feed in four files by ingestion order, so re-reads and corrections arrive in later batches
+    ordered = feed.withColumn("__q", F.ntile(4).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("_ingested_at", "kafka_offset")))
+    for i in range(1, 5):
+        ordered.where(F.col("__q") == i).drop("__q").coalesce(1).write.parquet(f"{tmp_path}/parts/p{i}")
+    (tmp_path / "flat").mkdir()
+    for i, f in enumerate(sorted((tmp_path / "parts").glob("p*/*.parquet"))):
+        (tmp_path / "flat" / f"{i:03d}.parquet").write_bytes(Path(f).read_bytes())
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "flat"))
+    lh = Lakehouse(spark, sf0001)
+    s, q = merges.stream_silver_results(stream, lh.silver_races, f"{tmp_path}/state", f"{tmp_path}/ck")
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(s.collect(), key=key) == sorted(lh.silver_results.collect(), key=key)
+    assert sorted(q.collect(), key=key) == sorted(lh.quarantine_results.collect(), key=key)
