@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.jobs.quality import append_volume_log
 from paddock.jobs.star import Lakehouse

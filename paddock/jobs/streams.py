@@ -8,7 +8,6 @@ it maintains, read back after the stream stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.jobs.push import BUSINESS_COLUMNS, _empty_silver
 from paddock.plans.gold import TRACKED_DRIVER_COLUMNS
