@@ -90,14 +90,19 @@ def start_vs_finish(fact: DataFrame, current_drivers: DataFrame, dim_circuit: Da
 
 
 def top_constructors_by_wins(agg_constructor_season: DataFrame, dim_constructor: DataFrame, k: int = 10) -> DataFrame:
-    """The k constructors with most wins; the per-team totals are tiny, so a global top-k is cheap."""
+    """The k constructors with most wins (then points, then id), numbered 1 to k.
+
+    The top k is taken per partition and merged (no global sort of all teams);
+    only those k rows are numbered.
+    """
     per_team = agg_constructor_season.groupBy("constructor_id").agg(
         F.sum("wins").alias("wins"), F.sum("points_sum").alias("points")
     )
-    named = per_team.join(dim_constructor.select("constructor_id", "constructor_name"), "constructor_id", "left")
-    w = Window.orderBy(F.desc("wins"), F.desc_nulls_last("points"), F.asc("constructor_id"))
-    ranked = named.withColumn("position", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("position") <= k).select("position", "constructor_id", "constructor_name", "wins", "points")
+    order = [F.desc("wins"), F.desc_nulls_last("points"), F.asc("constructor_id")]
+    top = per_team.orderBy(*order).limit(k)
+    named = top.join(dim_constructor.select("constructor_id", "constructor_name"), "constructor_id", "left")
+    ranked = named.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("position", "constructor_id", "constructor_name", "wins", "points")
 
 
 def top_drivers_per_circuit(agg_driver_circuit: DataFrame, k: int = 3) -> DataFrame:
