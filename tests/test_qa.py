@@ -44,3 +44,36 @@ def test_hit_rates_match_direct_rules(spark, sf001):
         found_ranks = [r for r in ranks if r is not None]
         mean_rank = round(sum(found_ranks) / len(found_ranks), 2) if found_ranks else None
         assert got[size] == (hit_rate, mean_rank)
+
+
+def test_eval_summary_matches_direct_rules(spark, sf001):
+    from collections import Counter, defaultdict
+
+    qs = pq.read_table(f"{sf001}/eval_questions.parquet").to_pylist()
+    counts = Counter(q["question"] for q in qs)
+    by_text = {q["question"]: q for q in qs if counts[q["question"]] == 1}
+    hit = {f"rag_{r.chunk_size}": r.hit_at_5 for r in qa.retrieval_hit_at_k(spark, sf001).collect()}
+    groups = defaultdict(list)
+    for row in pq.read_table(f"{sf001}/ask_log.parquet").to_pylist():
+        q = by_text.get(row["question"])
+        if q is None:
+            continue
+        cfg = "no_rag" if not row["use_retrieval"] else f"rag_{row['chunk_size']}"
+        groups[cfg].append((row, q))
+    want = {}
+    for cfg, rows in groups.items():
+        def refused(r):
+            a = r["answer"]
+            return a is not None and (a.startswith(NO_ANSWER_RAG) or a.startswith(NO_ANSWER_NO_RAG))
+        un = [refused(r) for r, q in rows if not q["answerable"]]
+        an = [refused(r) for r, q in rows if q["answerable"]]
+        mean = lambda xs: round(sum(xs) / len(xs), 2) if xs else None
+        pt = [r["prompt_tokens"] for r, _ in rows if r["prompt_tokens"] is not None]
+        lat = [r["latency_ms"] for r, _ in rows if r["latency_ms"] is not None]
+        want[cfg] = (hit.get(cfg), mean(un), mean(an), mean(pt), mean(lat))
+    got = {r.config: (r.hit_at_5, r.honest_refusals, r.false_refusals, r.avg_prompt_tokens, r.avg_latency_ms)
+           for r in qa.eval_summary(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for cfg in want:
+        for g, w in zip(got[cfg], want[cfg]):
+            assert (g is None and w is None) or abs(g - w) <= 0.0100001
