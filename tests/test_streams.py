@@ -98,3 +98,22 @@ def test_silver_results_stream_over_batches_equals_batch(spark, sf0001, tmp_path
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(s.collect(), key=key) == sorted(lh.silver_results.collect(), key=key)
     assert sorted(q.collect(), key=key) == sorted(lh.quarantine_results.collect(), key=key)
+
+
+def test_bronze_landing_over_batches_keeps_first_copy(spark, sf0001, tmp_path):
+    from paddock.streaming import bronze
+
+    feed = spark.read.parquet(f"{sf0001}/result_feed.parquet")
+    w = __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("_ingested_at", "topic", "kafka_partition", "kafka_offset")
+    ordered = feed.withColumn("__q", F.ntile(5).over(w))
+    for i in range(1, 6):
+        ordered.where(F.col("__q") == i).drop("__q").coalesce(1).write.parquet(f"{tmp_path}/parts/p{i}")
+    (tmp_path / "flat").mkdir()
+    for i, f in enumerate(sorted((tmp_path / "parts").glob("p*/*.parquet"))):
+        (tmp_path / "flat" / f"{i:03d}.parquet").write_bytes(Path(f).read_bytes())
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "flat"))
+    out = bronze.land_message_stream(stream, f"{tmp_path}/bronze", f"{tmp_path}/ck")
+    first = latest_per_key(feed, ["topic", "kafka_partition", "kafka_offset"], ["_ingested_at"], newest=False)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    cols = ["topic", "kafka_partition", "kafka_offset", "_ingested_at"]
+    assert sorted(out.select(*cols).collect(), key=key) == sorted(first.select(*cols).collect(), key=key)
