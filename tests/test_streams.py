@@ -117,3 +117,40 @@ def test_bronze_landing_over_batches_keeps_first_copy(spark, sf0001, tmp_path):
     key = lambda r: tuple((v is None, str(v)) for v in r)
     cols = ["topic", "kafka_partition", "kafka_offset", "_ingested_at"]
     assert sorted(out.select(*cols).collect(), key=key) == sorted(first.select(*cols).collect(), key=key)
+
+
+def _land_in_files(spark, df, folder, order_col, parts, descending=False):
+    w = __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.desc(order_col) if descending else F.col(order_col))
+    ordered = df.withColumn("__q", F.ntile(parts).over(w))
+    for i in range(1, parts + 1):
+        ordered.where(F.col("__q") == i).drop("__q").coalesce(1).write.parquet(f"{folder}/parts/p{i}")
+    (Path(folder) / "flat").mkdir()
+    for i, f in enumerate(sorted((Path(folder) / "parts").glob("p*/*.parquet"))):
+        (Path(folder) / "flat" / f"{i:03d}.parquet").write_bytes(Path(f).read_bytes())
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/flat")
+
+
+def test_push_upsert_over_batches_keeps_newest_values(spark, sf0001, tmp_path):
+    from paddock.jobs.push import BUSINESS_COLUMNS, _empty_silver
+    from paddock.streaming import merges
+
+    pushed = spark.read.parquet(f"{sf0001}/pushed_results.parquet")
+    stream = _land_in_files(spark, pushed, str(tmp_path), "_produced_at", 4)
+    out = merges.stream_upsert(stream, f"{tmp_path}/silver", f"{tmp_path}/ck", ["result_id"], BUSINESS_COLUMNS,
+                               _empty_silver(spark, pushed))
+    one = push.pushed_results_upsert(spark, sf0001)
+    cols = ["result_id", *BUSINESS_COLUMNS, "_row_hash"]
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(out.select(*cols).collect(), key=key) == sorted(one.select(*cols).collect(), key=key)
+
+
+def test_driver_history_does_not_depend_on_arrival_order(spark, sf0001, tmp_path):
+    from paddock.plans.gold import TRACKED_DRIVER_COLUMNS
+    from paddock.streaming import merges
+
+    drivers = spark.read.parquet(f"{sf0001}/driver_files.parquet")
+    stream = _land_in_files(spark, drivers, str(tmp_path), "_ingested_at", 3, descending=True)
+    out = merges.stream_driver_history(stream, f"{tmp_path}/state", f"{tmp_path}/ck", TRACKED_DRIVER_COLUMNS)
+    b = star.driver_history_scd2(spark, sf0001)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(out.collect(), key=key) == sorted(b.select(*out.columns).collect(), key=key)
