@@ -62,3 +62,41 @@ def test_evolve_append_widens_and_adds(spark):
     out = layout.evolve_append(t, b)
     assert dict(out.dtypes)["laps"] == "bigint"
     assert sorted(out.collect(), key=lambda r: r.id) == [(1, 5, None), (2, 7, "R")]
+
+
+def test_multiline_json_stream_reads_one_object_per_file(spark, tmp_path):
+    import json
+
+    from paddock.functions.parse import parse_iso_utc
+    from paddock.sources.files import multiline_json_stream
+    from paddock.streaming.state import run_until_caught_up
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up page revisions for the test, pretty-printed over several lines
+    pages = [{"page_id": 1, "title": "A", "fetched_at": "2026-05-01T10:00:00Z"},
+             {"page_id": 2, "title": "B", "fetched_at": "01/05/2026"}]
+    for i, p in enumerate(pages):
+        (landing / f"rev_{i}.json").write_text(json.dumps(p, indent=2))
+    schema = "page_id bigint, title string, fetched_at string"
+    from pyspark.sql.types import _parse_datatype_string
+
+    stream = multiline_json_stream(spark, str(landing), _parse_datatype_string(schema))
+    typed = stream.withColumn("fetched", parse_iso_utc("fetched_at"))
+    out = str(tmp_path / "out")
+    run_until_caught_up(typed.writeStream.format("parquet").option("path", out), str(tmp_path / "ck"))
+    rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.page_id)
+    assert [(r.page_id, r.title, r._source_file) for r in rows] == [(1, "A", "rev_0.json"), (2, "B", "rev_1.json")]
+    assert rows[0].fetched is not None and rows[1].fetched is None
+
+
+def test_write_table_overwrite_and_append(spark, tmp_path):
+    from paddock.tables import write_table
+
+    path = str(tmp_path / "t")
+    a = spark.createDataFrame([(1,)], "x int")
+    assert write_table(a, path).count() == 1
+    assert write_table(a, path, "append").count() == 2
+    assert write_table(a, path, "overwrite").count() == 1
+    with pytest.raises(ValueError):
+        write_table(a, path, "merge")
