@@ -37,7 +37,8 @@ def medallion_refresh(
 
     results = bronze.land_message_stream(feed_stream, f"{out}/bronze/results", f"{out}/checkpoints/results")
     written.append(("results_bronze_stream", results.count()))
-    bronze.ingest_landing_folders(spark, landing_root, list(DIMENSION_FOLDERS), f"{out}/bronze", f"{out}/checkpoints", max_files=1)
+    bronze.ingest_landing_folders(spark, landing_root, list(DIMENSION_FOLDERS), f"{out}/bronze", f"{out}/checkpoints",
+                                  file_time_clock=True)
     tables = {"result_feed": results}
     for folder, table in DIMENSION_FOLDERS.items():
         df = spark.read.parquet(f"{out}/bronze/{folder}")
