@@ -77,3 +77,16 @@ def test_eval_summary_matches_direct_rules(spark, sf001):
     for cfg in want:
         for g, w in zip(got[cfg], want[cfg]):
             assert (g is None and w is None) or abs(g - w) <= 0.0100001
+
+
+def test_secured_board_is_the_board_restricted_to_visible_rows(spark, sf001):
+    from paddock.jobs import governance, star
+
+    user = "viewer.t9@racing.example.com"
+    visible = {r.result_id for r in governance.row_filter(spark, sf001, user).collect()}
+    board = {r.result_id: (r.driver_id, r.season_year, r.season_round, r.constructor_name, r.points, r.cumulative_points)
+             for r in star.race_results_board(spark, sf001).collect()}
+    got = {r.result_id: (r.driver_id, r.season_year, r.season_round, r.constructor_name, r.points, r.cumulative_points)
+           for r in governance.secured_race_results(spark, sf001, user).collect()}
+    assert visible and got == {k: v for k, v in board.items() if k in visible}
+    assert governance.secured_race_results(spark, sf001, "nobody@example.com").count() == 0
