@@ -90,3 +90,17 @@ def test_secured_board_is_the_board_restricted_to_visible_rows(spark, sf001):
            for r in governance.secured_race_results(spark, sf001, user).collect()}
     assert visible and got == {k: v for k, v in board.items() if k in visible}
     assert governance.secured_race_results(spark, sf001, "nobody@example.com").count() == 0
+
+
+def test_column_mask_for_admin_and_viewer(spark, sf001):
+    import datetime as dt
+
+    from paddock.jobs import governance, star
+
+    dims = {(r.driver_id, r.valid_from): r.date_of_birth for r in star.dim_driver(spark, sf001).collect()}
+    admin = {(r.driver_id, r.valid_from): r.date_of_birth
+             for r in governance.column_mask(spark, sf001, " ADMIN.ONE@racing.example.com ").collect()}
+    viewer = {(r.driver_id, r.valid_from): r.date_of_birth
+              for r in governance.column_mask(spark, sf001, "viewer.t9@racing.example.com").collect()}
+    assert admin == dims
+    assert viewer == {k: (dt.date(v.year, 1, 1) if v else None) for k, v in dims.items()}
