@@ -69,3 +69,24 @@ def test_catchup_one_run_per_version_equals_one_run(spark, sf0001):
     assert sorted(hist.collect(), key=key) == sorted(all_at_once.collect(), key=key)
     again, cur2 = cdc.cdc_incremental_load(feed, step, per_version=True, max_versions=1)
     assert cur2 == 12 and sorted(again.collect(), key=key) == sorted(hist.collect(), key=key)
+
+
+def test_latest_per_key_matches_python_reduction(spark):
+    from paddock.operators.keys import latest_per_key
+
+    row = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 3), st.sampled_from(["a", "b", "c"]))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(row, max_size=25))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k int, o int, v string")
+        got = sorted(latest_per_key(df, "k", "o", keep_null_keys=True).collect(), key=lambda r: (r.k is None, r.k, r.o, r.v))
+        best = {}
+        for k, o, v in rows:
+            if k is not None and (k not in best or (o, v) > best[k]):
+                best[k] = (o, v)
+        want = sorted([(k, o, v) for k, (o, v) in best.items()] + [r for r in rows if r[0] is None],
+                      key=lambda r: (r[0] is None, r[0], r[1], r[2]))
+        assert [tuple(r) for r in got] == want
+
+    check()
