@@ -90,3 +90,25 @@ def test_latest_per_key_matches_python_reduction(spark):
         assert [tuple(r) for r in got] == want
 
     check()
+
+
+def test_change_feed_round_trip(spark):
+    from paddock.operators.changes import change_feed
+
+    snap = st.dictionaries(st.integers(0, 8), st.one_of(st.none(), st.sampled_from(["x", "y", "Y"])), max_size=8)
+
+    @settings(max_examples=25, deadline=None)
+    @given(snap, snap)
+    def check(a, b):
+        schema = "CustomerID bigint, FirstName string"
+        da = spark.createDataFrame(list(a.items()), schema)
+        db = spark.createDataFrame(list(b.items()), schema)
+        state = dict(a)
+        for r in change_feed(da, db, ["CustomerID"], ["FirstName"], 2, None).collect():
+            if r._change_type == "delete":
+                state.pop(r.CustomerID)
+            elif r._change_type in ("insert", "update_postimage"):
+                state[r.CustomerID] = r.FirstName
+        assert state == b
+
+    check()
