@@ -112,3 +112,38 @@ def test_change_feed_round_trip(spark):
         assert state == b
 
     check()
+
+
+def test_scd2_history_matches_python_rules(spark):
+    import datetime as dt
+
+    from paddock.operators.scd import scd2_from_sequence
+
+    row = st.tuples(st.integers(0, 2), st.integers(0, 5), st.one_of(st.none(), st.sampled_from(["a", "b"])),
+                    st.sampled_from(["f1", "f2"]))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(row, max_size=20))
+    def check(rows):
+        t0 = dt.datetime(2026, 1, 1)
+        data = [(k, t0 + dt.timedelta(hours=h), v, f) for k, h, v, f in rows]
+        df = spark.createDataFrame(data, "k int, t timestamp, v string, _source_file string")
+        got = [(r["k"], r["v"], r["__START_AT"], r["__END_AT"]) for r in scd2_from_sequence(df, ["k"], "t", ["v"]).collect()]
+        want = []
+        for k in sorted({d[0] for d in data}):
+            points = {}
+            for kk, t, v, f in data:
+                if kk == k:
+                    cand = (f, (v is not None, v or ""))
+                    if t not in points or cand > points[t][0]:
+                        points[t] = (cand, v)
+            seq = sorted(points.items())
+            kept = []
+            for t, (_, v) in seq:
+                if not kept or kept[-1][1] != v:
+                    kept.append((t, v))
+            for i, (t, v) in enumerate(kept):
+                want.append((k, v, t, kept[i + 1][0] if i + 1 < len(kept) else None))
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+    check()
