@@ -1,9 +1,9 @@
 """Token counts of whole texts without building their token ids.
 
-A text is normalised and cut into pre-tokens by the tokenizer itself. The number
-of pieces of a pre-token depends on nothing else, so every task counts the pieces
-of each distinct pre-token once, looks the numbers up for the pre-token
-frequencies of each document, and sums them. Documents never leave their task.
+Where a tokenizer only uses blanks to separate words, the number of pieces of a
+word depends on nothing else. Every task then counts the pieces of each distinct
+word once, looks the numbers up for the word frequencies of each document, and sums
+them. Documents never leave their task. A tokenizer that keeps blanks encodes whole texts.
 """
 
 from __future__ import annotations
@@ -20,20 +20,22 @@ from tokenizers import Tokenizer
 
 from paddock.tables import load
 
-#: Distinct pre-tokens that a task remembers; beyond it, they are counted anew.
+#: Distinct words that a task remembers; beyond it, they are counted anew.
 REMEMBERED = 400_000
 TOKEN_LIMIT = 2048
 
 
-def _count(text: str, tokenizer: Tokenizer, special: list[str], pieces: dict[str, int]) -> int:
-    if any(s in text for s in special):
-        # The library turns these strings into single tokens before it splits the text.
+def _drops_blanks(tokenizer: Tokenizer) -> bool:
+    """True if blanks only separate pre-tokens, so that a text may be cut at them."""
+    return tokenizer.pre_tokenizer is not None and [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b  c")] == ["a", "b", "c"]
+
+
+def _count(text: str, tokenizer: Tokenizer, cut: bool, pieces: dict[str, int]) -> int:
+    if not cut:
         return len(tokenizer.encode(text, add_special_tokens=False))
-    if tokenizer.normalizer is not None:
-        text = tokenizer.normalizer.normalize_str(text)
-    frequency = Counter([word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+    frequency = Counter(text.replace("\n", " ").split(" "))
     for word in frequency.keys() - pieces.keys():
-        pieces[word] = len(tokenizer.model.tokenize(word))
+        pieces[word] = len(tokenizer.encode(word, add_special_tokens=False))
     return sum([pieces[word] * n for word, n in frequency.items()])
 
 
@@ -50,14 +52,14 @@ def token_count(text: str | Column, definition: str) -> Column:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        cut = _drops_blanks(tokenizer)
         pieces: dict[str, int] = {}
         for texts in batches:
             counts = []
             for text in texts:
                 if len(pieces) > REMEMBERED:
                     pieces.clear()
-                counts.append(_count(text, tokenizer, special, pieces) if text else 0)
+                counts.append(_count(text, tokenizer, cut, pieces) if text else 0)
             yield pd.Series(counts, dtype="int64")
 
     return count(text)
