@@ -34,7 +34,7 @@ def _count(text: str, tokenizer: Tokenizer, cut: bool, pieces: dict[str, int]) -
     if not cut:
         return len(tokenizer.encode(text, add_special_tokens=False))
     frequency = Counter(text.replace("\n", " ").split(" "))
-    for word in frequency.keys() - pieces.keys():
+    for word in [w for w in frequency if w not in pieces]:
         pieces[word] = len(tokenizer.encode(word, add_special_tokens=False))
     return sum([pieces[word] * n for word, n in frequency.items()])
 
