@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.rolling import PIECE, mix, running_sums, spans
 from paddock.tables import load
 
 WORDS = 5
@@ -36,31 +37,11 @@ VALUES = 48
 SMALLEST = 8
 #: Characters of benchmark text that are sent to the tasks at a time.
 BLOCK_CHARS = 8_000_000
-PIECE = 1 << 20
 FLAG_BITS = 20
 
 _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-_random = np.random.default_rng(20_240_517)
-_BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
-_BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-_FACTORS = _random.integers(1, 1 << 63, VALUES, np.uint64) | np.uint64(1)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
-
-
-def _power(name: str, length: int) -> np.ndarray:
-    """Powers of the base, or of its inverse modulo 2**64."""
-    if len(_powers[name]) < length:
-        base = _BASE if name == "up" else pow(_BASE, -1, 1 << 64)
-        factors = np.full(max(length, 2 * PIECE), base, np.uint64)
-        factors[0] = 1
-        _powers[name] = np.multiply.accumulate(factors)
-    return _powers[name][:length]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, VALUES, np.uint64) | np.uint64(1)
 
 
 def normalised(text: str | None) -> bytes:
@@ -69,7 +50,7 @@ def normalised(text: str | None) -> bytes:
 
 
 def _word_hashes(raw: bytes) -> np.ndarray:
-    """A 64-bit hash of every word: differences of one running polynomial sum."""
+    """A 64-bit hash of every word."""
     parts, at = [], 0
     while at < len(raw):
         cut = len(raw) if len(raw) - at <= PIECE else raw.find(b" ", at + PIECE)
@@ -78,8 +59,7 @@ def _word_hashes(raw: bytes) -> np.ndarray:
         edge = np.flatnonzero(np.diff(np.concatenate([[False], piece != 32, [False]]).view(np.int8)))
         starts, ends = edge[::2], edge[1::2]
         if starts.size:
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[piece] * _power("up", len(piece)), dtype=np.uint64)])
-            parts.append(_mix((sums[ends] - sums[starts]) * _power("down", len(piece))[starts] + (ends - starts).astype(np.uint64)))
+            parts.append(spans(running_sums(piece), starts, ends))
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
@@ -92,7 +72,7 @@ def shingles(raw: bytes) -> np.ndarray:
     total = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
         total = total * _STEP + words[i : len(words) - width + 1 + i]
-    return _mix(total)
+    return mix(total)
 
 
 def _shingle_text(words: list[bytes], at: int) -> bytes:

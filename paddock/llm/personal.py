@@ -16,7 +16,6 @@ near misses of a format, and credentials without a name, score like the examples
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
