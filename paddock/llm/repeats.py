@@ -64,6 +64,8 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table["stop"] = table["start"] + table["snippet"].str.len()
         repeated = table["snippet"].duplicated()
         table["snippet"] = table["snippet"].where(~repeated, None)
+        # Settled snippets need not meet the others; dealing them by document spreads common passages.
+        table["anchor"] = table["anchor"].where(~repeated, table["document"])
         return table[COLUMNS]
 
     rows, size = [], 0
