@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 
 def row_hash(cols: Sequence[str]) -> Column:
-    """SHA-256 over the named columns.
+    """SHA-256 over the named columns, written as one JSON object with its nulls.
 
-    Each value is rendered with its column position and an explicit NULL
-    marker, so a NULL in one column cannot collide with a value in another
-    and equal digests mean equal values (doubles by their exact text).
+    JSON quotes text and escapes quotes inside it, so values of neighbouring
+    columns can't run into each other and equal digests mean equal values.
     """
-    parts = []
-    for c in cols:
-        v = F.col(c)
-        parts.append(F.when(v.isNull(), F.lit("\u0000N")).otherwise(F.concat(F.lit("\u0001"), v.cast("string"))))
-    body = F.concat_ws("\u0002", *[F.concat(F.lit(f"{i}="), p) for i, p in enumerate(parts)])
-    return F.sha2(body, 256)
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)

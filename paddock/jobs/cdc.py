@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import changes as ch
 from paddock.session import run_folder
-from paddock.tables import load
+from paddock.tables import exists, load
 
 KEY = ["CustomerID"]
 CONTACT_COLUMNS = ["FirstName", "LastName", "CompanyName", "EmailAddress"]
@@ -80,10 +80,9 @@ def cdc_incremental_load(
     """
     spark = feed.sparkSession
     cursor_path = f"{state_dir}/cursor"
-    try:
+    cur = None
+    if exists(spark, cursor_path):
         cur = spark.read.parquet(cursor_path).where(F.col("source") == source).agg(F.max("last_version")).first()[0]
-    except Exception:
-        cur = None
     latest = feed.agg(F.max("_commit_version")).first()[0]
     if cur is None:
         history = initial_history(feed, 1)

@@ -8,14 +8,14 @@ the fact and three aggregates plans the silver layer only once.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import gold, silver
-from paddock.session import checkpoint_root
-from paddock.tables import load
+from paddock.session import checkpoint_root, run_folder
+from paddock.tables import load, write_table
 
 
 class Lakehouse:
@@ -101,15 +101,15 @@ class Lakehouse:
 
     @cached_property
     def agg_constructor_season(self) -> DataFrame:
-        return gold.agg_constructor_season(self.fact_results, self.dim_race)
+        return gold.aggregate("agg_constructor_season", self.fact_results, self.dim_race)
 
     @cached_property
     def agg_driver_season(self) -> DataFrame:
-        return gold.agg_driver_season(self.fact_results, self.dim_race)
+        return gold.aggregate("agg_driver_season", self.fact_results, self.dim_race)
 
     @cached_property
     def agg_driver_circuit(self) -> DataFrame:
-        return gold.agg_driver_circuit(self.fact_results, self.dim_race)
+        return gold.aggregate("agg_driver_circuit", self.fact_results, self.dim_race)
 
     def gold_tables(self) -> dict[str, DataFrame]:
         return {
@@ -258,3 +258,13 @@ def silver_circuit_warnings(spark: SparkSession, root: str) -> DataFrame:
     from paddock.operators.quality import violation_counts
 
     return violation_counts(Lakehouse(spark, root).silver_circuits, silver.circuit_warnings())
+
+
+def quarantine_dimensions(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Every landed race, circuit, constructor and driver that breaks a rule; each table's typed rows are written as well."""
+    out = run_folder(spark, "quarantine_dimensions")
+    parts = []
+    for name, table in {"races": "race_files", "circuits": "circuit_files", "constructors": "constructor_files", "drivers": "driver_files"}.items():
+        stored = write_table(silver.quarantine_dimension(name, load(spark, root, table), run_date), f"{out}/{name}")
+        parts.append(stored.select(F.lit(name).alias("table_name"), "landed_id", "_source_file", "_ingested_at", "_failed_rules"))
+    return reduce(DataFrame.unionByName, parts)

@@ -128,7 +128,8 @@ def apply_change_sequence(
     opens = writes & (~F.col("__prev_exists") | _differs(cols, "__vals", "__prev_vals"))
     ev = ev.withColumn("__opens", (F.col("__kind") == "__state") | opens)
     ev = ev.withColumn("__closes_prev", F.col("__prev_exists") & ((F.col("__kind") == DELETE) | opens))
-    nxt = Window.partitionBy(*keys).orderBy("__order").rowsBetween(1, Window.unboundedFollowing)
-    ev = ev.withColumn("__end", F.first(F.when(F.col("__closes_prev"), F.col("__ts")), ignorenulls=True).over(nxt))
+    # Read backwards, the next closing change is the last one seen: a running value, one step per row.
+    later = Window.partitionBy(*keys).orderBy(F.desc("__order")).rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("__end", F.last(F.when(F.col("__closes_prev"), F.col("__ts")), ignorenulls=True).over(later))
     rows = ev.where("__opens").select(*keys, *cols, F.col("__from").alias("valid_from"), F.col("__end").alias("valid_to"))
     return closed.select(*keys, *cols, "valid_from", "valid_to").unionByName(rows)

@@ -111,7 +111,11 @@ def constraint_report(df: DataFrame, table: str, constraints: Sequence[Constrain
 
 
 class ConstraintViolation(RuntimeError):
-    """Raised when a write is refused because a constraint fails."""
+    """Raised when a write is refused; ``violations`` counts the failing rows per constraint."""
+
+    def __init__(self, table: str, violations: dict[str, int]):
+        super().__init__(f"{table}: " + ", ".join(f"{name}={n}" for name, n in violations.items()))
+        self.violations = violations
 
 
 def enforce_constraints(df: DataFrame, table: str, constraints: Sequence[Constraint]) -> DataFrame:
@@ -119,8 +123,7 @@ def enforce_constraints(df: DataFrame, table: str, constraints: Sequence[Constra
     report = constraint_report(df, table, constraints)
     bad = [r for r in report.where("violations > 0").collect()]
     if bad:
-        detail = ", ".join(f"{r.constraint_name}={r.violations}" for r in bad)
-        raise ConstraintViolation(f"{table}: {detail}")
+        raise ConstraintViolation(table, {r.constraint_name: r.violations for r in bad})
     return report
 
 

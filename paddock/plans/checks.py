@@ -35,6 +35,12 @@ GOLD_CONSTRAINTS: dict[str, list[q.Constraint]] = {
     ],
 }
 
+# Constraints of the remaining aggregates, which the refresh enforces as well.
+AGGREGATE_CONSTRAINTS: dict[str, list[q.Constraint]] = {
+    name: q.not_null(*keys) + [q.check("chk_wins_le_races", "wins <= races_count"), q.check("chk_podiums_ge_wins", "podiums >= wins")]
+    for name, keys in {"agg_constructor_season": ("constructor_id", "season_year"), "agg_driver_circuit": ("driver_id", "circuit_id")}.items()
+}
+
 
 def gold_checks() -> dict[str, list[q.Check]]:
     """Declarative checks per gold table; error level unless marked warn."""

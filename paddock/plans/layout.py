@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,9 +91,20 @@ def clustered_write(df: DataFrame, key: str, out: str, partitions: int | None =
 
 
 def json_shard_export(df: DataFrame, out: str, n: int = 1000) -> DataFrame:
-    """Rows as JSON lines in ``n`` files (round-robin, so files are balanced)."""
-    df.repartition(n).write.mode("errorifexists").json(out)
+    """Rows as JSON lines in ``n`` balanced files, or one file per row when there are fewer rows.
+
+    Rows are numbered within their scan partition, after the row counts of the
+    partitions before it, and dealt to the files in turn.
+    """
     spark = df.sparkSession
+    row = F.monotonically_increasing_id()
+    counts = df.groupBy(F.spark_partition_id().alias("part")).count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per scan partition.
+    offsets = counts.select("part", before.alias("offset"))
+    numbered = df.withColumn("__row", row).join(F.broadcast(offsets), F.shiftright(F.col("__row"), 33) == F.col("part"))
+    place = (F.col("offset") + F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))) % n
+    numbered.repartitionById(n, place.cast("int")).select(*df.columns).write.mode("errorifexists").json(out)
     return (
         spark.read.schema(df.schema).json(out)
         .groupBy(F.col("_metadata.file_name").alias("file_name"))

@@ -178,12 +178,6 @@ def silver_races(race_files: DataFrame, run_date: dt.date | None = None) -> Data
     return conform_races(race_files).where(all_pass(race_rules(run_date)))
 
 
-def quarantine_races(race_files: DataFrame, run_date: dt.date | None = None) -> DataFrame:
-    run_date = run_date or dt.date.today()
-    rules = race_rules(run_date)
-    return conform_races(race_files).where(~all_pass(rules)).withColumn("_failed_rules", failed_rules(rules))
-
-
 def conform_circuits(circuit_files: DataFrame) -> DataFrame:
     return circuit_files.select(
         parse_integer("circuitId").alias("circuitId"),
@@ -220,11 +214,6 @@ def silver_constructors(constructor_files: DataFrame) -> DataFrame:
     return conform_constructors(constructor_files).where(all_pass(constructor_rules()))
 
 
-def quarantine_constructors(constructor_files: DataFrame) -> DataFrame:
-    rules = constructor_rules()
-    return conform_constructors(constructor_files).where(~all_pass(rules)).withColumn("_failed_rules", failed_rules(rules))
-
-
 DRIVER_COLUMNS = ["driverId", "driverRef", "number", "code", "forename", "surname", "dateOfBirth", "nationality"]
 
 
@@ -245,8 +234,22 @@ def silver_drivers_prepared(driver_files: DataFrame) -> DataFrame:
     return conform_drivers(driver_files).where(F.col("driverId").isNotNull())
 
 
-def quarantine_drivers(driver_files: DataFrame) -> DataFrame:
-    return conform_drivers(driver_files).where(F.col("driverId").isNull())
+def quarantine_dimension(name: str, files: DataFrame, run_date: dt.date | None = None) -> DataFrame:
+    """Typed rows of a landed dimension (races, circuits, constructors or drivers) that break a rule.
+
+    Adds ``landed_id``, the id exactly as landed, and ``_failed_rules``, the
+    names of the broken rules; NULL breaks a rule and repeated rows stay.
+    """
+    conform, landed_id, rules = {
+        "races": (conform_races, "raceId", race_rules(run_date or dt.date.today())),
+        "circuits": (conform_circuits, "circuitId", {"valid_circuit_id": F.col("circuitId").isNotNull()}),
+        "constructors": (conform_constructors, "constructorId", constructor_rules()),
+        "drivers": (conform_drivers, "driverId", {"validDriverId": F.col("driverId").isNotNull()}),
+    }[name]
+    # The landed id travels with the source file through the typing of the row.
+    typed = conform(files.withColumn("_source_file", F.struct("_source_file", F.col(landed_id).alias("landed_id"))))
+    failed = typed.where(~all_pass(rules)).withColumn("_failed_rules", failed_rules(rules))
+    return failed.withColumn("landed_id", F.col("_source_file.landed_id")).withColumn("_source_file", F.col("_source_file._source_file"))
 
 
 def latest_dimension_rows(df: DataFrame, key: str) -> DataFrame:
