@@ -35,3 +35,14 @@ def training_rows(texts: DataFrame, labels: DataFrame, id_column: str, label: st
     known = labels.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
     chosen = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
     return texts.select(id_column, text).join(F.broadcast(chosen), id_column).select(id_column, label, text)
+
+
+def sampled_texts(texts: DataFrame, id_column: str, text: str, count: int) -> DataFrame:
+    """A bounded sample (id, text) of ``count`` rows, picked by a hash of the id.
+
+    Every partition keeps its first ``count`` ids before they meet, and the
+    chosen ones are small enough to send to every task that reads the texts.
+    """
+    ids = texts.select(id_column).where(F.col(id_column).isNotNull())
+    chosen = ids.orderBy(F.xxhash64(id_column), id_column).limit(count)
+    return texts.select(id_column, text).join(F.broadcast(chosen), id_column)

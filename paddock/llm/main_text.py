@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import training_rows
+from paddock.llm.common import sampled_texts
 from paddock.tables import load
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>)""", re.S)
@@ -248,7 +248,7 @@ def train(pages: DataFrame, id_column: str = "page_id", page: str = "html", samp
 
         return found.map(of)
 
-    rows = training_rows(pages, pages.select(id_column, F.lit(1).alias("_all")), id_column, "_all", page, sample).select(F.explode(examples(page)).alias("row")).orderBy("row").collect()
+    rows = sampled_texts(pages, id_column, page, sample).select(F.explode(examples(page)).alias("row")).orderBy("row").collect()
     if not rows:
         return EXPECTED
     table = np.array([r.row for r in rows])

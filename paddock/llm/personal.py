@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import training_rows
+from paddock.llm.common import sampled_texts
 from paddock.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
@@ -206,8 +206,7 @@ def train(documents: DataFrame, id_column: str = "doc_id", text: str = "text", s
     def examples(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"features": [float(x) for x in f], "example": e} for f, e in _examples(t)])
 
-    everything = documents.select(id_column, F.lit(1).alias("_all"))
-    rows = training_rows(documents, everything, id_column, "_all", text, sample).select(id_column, F.explode(examples(text)).alias("e")).orderBy(id_column, "e").select(
+    rows = sampled_texts(documents, id_column, text, sample).select(id_column, F.explode(examples(text)).alias("e")).orderBy(id_column, "e").select(
         (F.pmod(F.xxhash64(F.lit("calibration"), id_column), F.lit(4)) == 0).alias("held_out"), "e.*"
     ).collect()
     if not rows:
