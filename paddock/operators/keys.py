@@ -51,8 +51,3 @@ def latest_per_key(
         group.append("__own")
     reduced = df.groupBy(*group).agg(pick.alias("__row"))
     return reduced.select(*keys, "__row.*").select(*cols)
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """One arbitrary row per key (Spark's ``dropDuplicates``)."""
-    return df.dropDuplicates(_as_list(keys))

@@ -47,11 +47,6 @@ def flag_rules(df: DataFrame, rules: Rules, flag: str = "_passed", reasons: str
     return out
 
 
-def expect_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
-    """Rows that pass every rule."""
-    return df.where(all_pass(rules))
-
-
 def quarantine(df: DataFrame, rules: Rules, reasons: str = "_failed_rules") -> DataFrame:
     """Rows that break any rule, with the names of the broken rules."""
     return df.where(~all_pass(rules)).withColumn(reasons, failed_rules(rules))

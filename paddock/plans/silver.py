@@ -52,18 +52,6 @@ def _typed(c: Column, sql_type: str) -> Column:
     return c
 
 
-def payload_fields(json_col: str = "raw_json", fields=RESULT_FIELDS) -> list[Column]:
-    """Each payload field as text: JSON strings as they are, numbers as their text.
-
-    JSON null, a missing key, the ``\\N`` token and the empty string give NULL;
-    an unparseable payload gives NULL in every field. Prefer ``with_payload``,
-    which parses each payload once.
-    """
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = F.from_json(F.col(json_col), schema)
-    return [null_tokens(parsed.getField(f)).alias(f) for f in fields]
-
-
 def with_payload(df: DataFrame, keep: list[str], json_col: str = "raw_json", fields=RESULT_FIELDS) -> DataFrame:
     """``keep`` columns plus every payload field as text, parsing each payload once.
 
