@@ -7,12 +7,16 @@ judged on the input, so the result doesn't depend on the order of work.
 Equal strings are brought together by an anchor: the substring of ``ANCHOR`` bytes
 with the smallest hash among those inside the string. Neighbouring strings mostly
 share their anchor, so a document becomes a few short snippets, each with a run of
-string starts. Snippets are dealt by anchor. Where several meet, the hashes of their
-strings are put in order, and every string but the first of its kind is a repeat.
+string starts. Only the digests of snippets are dealt by anchor at first:
 
-A snippet that its task has seen before, byte for byte, is a repeat as a whole and is
-not compared again. A passage that a large part of all documents share therefore sends
-one snippet per task and not one per document.
+- a snippet that is alone with its anchor repeats nothing,
+- a snippet whose digest also occurs earlier is a repeat as a whole,
+- the first of each digest is compared string by string, but only where different
+  snippets share an anchor, as at the edges of a copied passage. Just these send
+  their bytes.
+
+A snippet that its task has seen before is settled there. A passage that a large part
+of all documents share therefore sends one digest per task and not one per document.
 """
 
 from __future__ import annotations
@@ -21,24 +25,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import rolling
 from paddock.tables import load
 
 LENGTH = 100
-ANCHOR = 12
+ANCHOR = 32
 #: Bytes of text whose snippets a task holds at a time.
-CHUNK = 8_000_000
+CHUNK = 32_000_000
 _PLACE = np.uint64((1 << 21) - 1)
 
 
-def _snippets(document: int, raw: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-    """(anchor, document, first start, bytes) for every run of string starts with one anchor."""
+def _snippets(document: int, raw: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor, digest and byte range of every run of string starts with one anchor."""
     for base in range(0, len(raw) - LENGTH + 1, rolling.PIECE):
         piece = np.frombuffer(raw, np.uint8, min(rolling.PIECE + LENGTH - 1, len(raw) - base), base)
-        hashes = rolling.windows(rolling.running_sums(piece), ANCHOR)
+        sums = rolling.running_sums(piece)
+        hashes = rolling.windows(sums, ANCHOR)
         # The place in the low bits makes the leftmost of equal anchors the smallest.
         lowest = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
         width, wanted = 1, LENGTH - ANCHOR + 1
@@ -46,43 +51,64 @@ def _snippets(document: int, raw: bytes) -> Iterator[tuple[int, int, int, bytes]
             lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
         lowest = np.minimum(lowest[: len(piece) - LENGTH + 1], lowest[wanted - width :])
         starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
-        anchors = (lowest[starts] >> np.uint64(21)).astype(np.int64).tolist()
-        ends = np.append(starts[1:], len(lowest)) + LENGTH - 1
-        for anchor, start, end in zip(anchors, (starts + base).tolist(), (ends + base).tolist()):
-            yield anchor, document, start, raw[start:end]
+        stops = np.append(starts[1:], len(lowest)) + LENGTH - 1
+        yield (lowest[starts] >> np.uint64(21)).astype(np.int64), rolling.spans(sums, starts, stops).view(np.int64), np.full(len(starts), document), starts + base, stops + base
 
 
-ROWS = "anchor long, document long, start long, stop long, snippet binary"
-COLUMNS = ["anchor", "document", "start", "stop", "snippet"]
+def _settle(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Snippets of a chunk; those that occur earlier in it come back as joined ranges without a digest."""
+    table = pd.DataFrame(dict(zip(["anchor", "digest", "document", "start", "stop"], map(np.concatenate, zip(*parts)))))
+    table = table.sort_values(["document", "start"], kind="stable").drop_duplicates(["document", "start", "digest"])
+    again = table["digest"].duplicated()
+    new, old = table[~again].astype({"digest": "Int64"}), table[again]
+    run = ((old["document"] != old["document"].shift()) | (old["start"] > old["stop"].shift())).cumsum()
+    ranges = old.groupby(run.to_numpy()).agg({"document": "first", "start": "first", "stop": "max"})
+    # Settled ranges need not meet the others; dealing them by document spreads common passages.
+    return pd.concat([new, ranges.assign(anchor=ranges["document"], digest=pd.array([None] * len(ranges), "Int64"))[new.columns]])
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Snippets of the documents; those seen before in the same chunk come back as repeats, without their bytes."""
-
-    def settled(rows: list[tuple]) -> pd.DataFrame:
-        table = pd.DataFrame(rows, columns=["anchor", "document", "start", "snippet"]).sort_values(["document", "start"], kind="stable")
-        table["stop"] = table["start"] + table["snippet"].str.len()
-        repeated = table["snippet"].duplicated()
-        table["snippet"] = table["snippet"].where(~repeated, None)
-        # Settled snippets need not meet the others; dealing them by document spreads common passages.
-        table["anchor"] = table["anchor"].where(~repeated, table["document"])
-        return table[COLUMNS]
-
-    rows, size = [], 0
+    parts, size = [], 0
     for batch in batches:
         for document, raw in zip(batch["document"], batch["raw"]):
-            rows.extend(_snippets(document, raw))
+            parts.extend(_snippets(document, raw))
             size += len(raw)
             if size > CHUNK:
-                yield settled(rows)
-                rows, size = [], 0
-    if rows:
-        yield settled(rows)
+                yield _settle(parts)
+                parts, size = [], 0
+    if parts:
+        yield _settle(parts)
+
+
+def _marks(texts: DataFrame) -> DataFrame:
+    """Per document, the ranges that repeat something (``again``) and the snippets still to be compared."""
+    long_enough = texts.where(F.col("document").isNotNull() & (F.octet_length("raw") >= LENGTH)).select("document", "raw")
+    snippets = long_enough.mapInPandas(_cut, "anchor long, digest long, document long, start long, stop long").repartition("anchor")
+    met = Window.partitionBy("anchor")
+    # Rows that repeat a document under its own id tie, and neither is a repeat of the other.
+    place = F.rank().over(Window.partitionBy("anchor", "digest").orderBy("document", "start"))
+    marked = snippets.select(
+        "*", (F.col("digest").isNull() | (place > 1)).alias("again"), (F.min("digest").over(met) < F.max("digest").over(met)).alias("differ")
+    ).where("again or differ")
+    return marked.groupBy("document").agg(F.collect_list(F.struct("start", "stop", "anchor", "again")).alias("marks"))
+
+
+def _bytes_of_unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with its bytes for every snippet that has to be compared."""
+    for batch in batches:
+        rows = [
+            (anchor, document, start, raw[start:stop])
+            for document, raw, starts, stops, anchors in zip(batch["document"], batch["raw"], batch["starts"], batch["stops"], batch["anchors"])
+            if starts is not None and raw is not None
+            for start, stop, anchor in zip(starts.tolist(), stops.tolist(), anchors.tolist())
+            if stop <= len(raw)
+        ]
+        yield pd.DataFrame(rows, columns=["anchor", "document", "start", "snippet"])
 
 
 def _repeated(table: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges (document, start, stop) of the strings that an earlier snippet with the same anchor holds as well."""
-    table = table[table["anchor"].duplicated(keep=False)].sort_values(["document", "start"], kind="stable")
+    table = table.drop_duplicates(["document", "start", "snippet"]).sort_values(["document", "start"], kind="stable")
     found = []
     # Anchors are independent of each other; blocks of whole anchors bound the memory.
     for _, block in table.groupby(table["anchor"].to_numpy() % max(1, len(table) // 20_000)):
@@ -107,9 +133,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats among snippets sorted by anchor; an anchor's snippets may go on in the next batch."""
     rest = None
     for batch in batches:
-        done = batch["snippet"].isna()
-        yield batch.loc[done, ["document", "start", "stop"]]
-        batch = batch[~done] if rest is None else pd.concat([rest, batch[~done]], ignore_index=True)
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         if len(batch):
             last = batch["anchor"] == batch["anchor"].iloc[-1]
             rest = batch[last]
@@ -118,42 +142,52 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeated(rest)
 
 
-def repeated_ranges(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Byte ranges (document, start, stop) that are covered by strings which start earlier; they may overlap.
-
-    Texts count as UTF-8 bytes. Texts shorter than a string, null texts and rows
-    with a null id have no ranges and repeat nothing. Rows that share an id are
-    taken as one document.
-    """
-    raw = documents.where(F.col(id_column).isNotNull() & (F.octet_length(text) >= LENGTH)).select(F.col(id_column).cast("long").alias("document"), F.col(text).cast("binary").alias("raw"))
-    return raw.mapInPandas(_cut, ROWS).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare, "document long, start long, stop long")
-
-
-def remove_ranges(text: str, ranges: str) -> Column:
-    """A struct column (text, n_removed, n_spans) of binary texts without the bytes in their sorted (start, stop) ranges."""
+def remove_ranges(raw: str, starts: Column, stops: Column) -> Column:
+    """A struct column (kept, n_removed, n_spans) of binary texts without the bytes in their ranges, which may overlap."""
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
         rows = []
-        for raw, own in zip(texts, lists):
-            raw, parts, end, count = raw or b"", [], 0, 0
-            for r in own if own is not None else ():
-                if r["start"] > end or not count:
-                    parts.append(raw[end : r["start"]])
-                    count += 1
-                end = max(end, r["stop"])
-            kept = b"".join([*parts, raw[end:]])
-            rows.append((kept, len(raw) - len(kept), count))
+        for text, low, high in zip(texts, starts, stops):
+            text = text or b""
+            if not len(low):
+                rows.append((text, 0, 0))
+                continue
+            order = np.argsort(low, kind="stable")
+            low, high = low[order], np.maximum.accumulate(high[order])
+            first = np.append(True, low[1:] > high[:-1])
+            begins, ends = low[first].tolist(), high[np.append(first[1:], True)].tolist()
+            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)]))
+            rows.append((kept, len(text) - len(kept), len(begins)))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    return cut(F.col(text).cast("binary"), F.col(ranges))
+    return cut(F.col(raw), starts, stops)
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_bytes, kept, n_removed, n_spans): every text's remaining bytes and what was removed."""
-    ranges = repeated_ranges(documents, id_column, text).groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_ranges"))
-    joined = documents.select(id_column, text).join(ranges, F.col(id_column) == F.col("document"), "left")
-    return joined.select(id_column, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), remove_ranges(text, "_ranges").alias("_cut")).select(id_column, "n_bytes", "_cut.*")
+    """(id, n_bytes, kept, n_removed, n_spans): every text's remaining bytes and what was removed.
+
+    Texts count as UTF-8 bytes, and a null text as an empty one. Texts shorter
+    than a string and rows with a null id stay whole and repeat nothing. Rows
+    that share an id are taken as one document.
+    """
+    texts = documents.select(F.col(id_column).cast("long").alias("document"), F.col(text).cast("binary").alias("raw"))
+    # Both uses of this join take all of its columns, so that Spark shuffles the texts once.
+    marked = texts.join(_marks(texts), "document", "left")
+    unsettled = F.filter("marks", lambda m: ~m["again"])
+    compared = (
+        marked.select("document", "raw", unsettled["start"].alias("starts"), unsettled["stop"].alias("stops"), unsettled["anchor"].alias("anchors"))
+        .mapInPandas(_bytes_of_unsettled, "anchor long, document long, start long, snippet binary")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare, "document long, start long, stop long")
+    )
+    edges = compared.groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("edges"))
+    settled, none = F.filter("marks", lambda m: m["again"]), F.array().cast("array<long>")
+    starts, stops = (F.concat(F.coalesce(settled[end], none), F.coalesce(f"edges.{end}", none)) for end in ("start", "stop"))
+    return marked.join(edges, "document", "left").select(
+        F.col("document").cast(documents.schema[id_column].dataType).alias(id_column),
+        F.coalesce(F.octet_length("raw"), F.lit(0)).cast("long").alias("n_bytes"),
+        remove_ranges("raw", starts, stops).alias("_cut"),
+    ).select(id_column, "n_bytes", "_cut.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
