@@ -72,7 +72,7 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     dedup_n = dedupe_results(parsed).select(F.count(F.lit(1))).scalar()
     keys_n = parsed.select(F.count_distinct("resultId")).scalar()
     silver_n = lh.silver_results.select(F.count(F.lit(1))).scalar()
-    quar_n = lh.quarantine_results.select(F.count(F.lit(1))).scalar()
+    quar_n = lh.judged_results.where("NOT _passed").select(F.count(F.lit(1))).scalar()
     fact_n = lh.fact_results.select(F.count(F.lit(1))).scalar()
     one = spark.range(1).select(
         dedup_n.alias("d"), keys_n.alias("k"), silver_n.alias("s"), quar_n.alias("q"), fact_n.alias("f")

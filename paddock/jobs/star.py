@@ -50,9 +50,14 @@ class Lakehouse:
     def flagged_results(self) -> DataFrame:
         return self._keep(silver.flag_results(self.table("result_feed"), self.silver_races))
 
+    @cached_property
+    def judged_results(self) -> DataFrame:
+        """The flagged results without their payloads, which only the quarantine needs."""
+        return self._keep(silver.flag_results(self.table("result_feed"), self.silver_races, payloads=False))
+
     @cached_property
     def silver_results(self) -> DataFrame:
-        return silver.silver_results_from_flagged(self.flagged_results)
+        return silver.silver_results_from_flagged(self.judged_results)
 
     @cached_property
     def quarantine_results(self) -> DataFrame:

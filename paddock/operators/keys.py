@@ -9,6 +9,8 @@ one task. Rows whose key is NULL can bypass the reduction entirely.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +41,12 @@ def latest_per_key(
     rest = [c for c in cols if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     pick = F.max(packed) if newest else F.min(packed)
-    group = list(keys)
-    if keep_null_keys:
-        # Rows with a NULL key get a group of their own within the same single
-        # pass (the row id is stable for a given input split), so the input is
-        # read and transformed once.
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        df = df.withColumn("__own", F.when(any_null, F.monotonically_increasing_id()))
-        group.append("__own")
-    reduced = df.groupBy(*group).agg(pick.alias("__row"))
-    return reduced.select(*keys, "__row.*").select(*cols)
+    if not keep_null_keys:
+        return df.groupBy(*keys).agg(pick.alias("__row")).select(*keys, "__row.*").select(*cols)
+    # Rows with a NULL key are grouped by their whole content and come back as often
+    # as they occurred, so the input is read once and a repeated task changes nothing.
+    any_null = reduce(or_, [F.col(k).isNull() for k in keys])
+    own = df.withColumn("__own", F.when(any_null, packed))
+    reduced = own.groupBy(*keys, "__own").agg(pick.alias("__row"), F.count(F.lit(1)).alias("__times"))
+    times = F.when(F.col("__own").isNull(), 1).otherwise(F.col("__times")).cast("int")
+    return reduced.select(*keys, "__row.*", F.explode(F.array_repeat(F.lit(0), times))).select(*cols)

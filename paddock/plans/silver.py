@@ -102,14 +102,16 @@ def result_rules(race_ok: Column) -> dict[str, Column]:
     }
 
 
-def flag_results(feed: DataFrame, races: DataFrame) -> DataFrame:
+def flag_results(feed: DataFrame, races: DataFrame, payloads: bool = True) -> DataFrame:
     """Parsed, deduplicated results with ``_passed`` and ``_failed_rules``.
 
     The parent check is a left join to the distinct race ids, so a race that
     appears several times in silver cannot multiply result rows. Silver and
-    quarantine are both cut from this one frame.
+    quarantine are both cut from this one frame. Without ``payloads`` the raw
+    messages stay out of the shuffle; the typed columns and flags are the same.
     """
-    deduped = dedupe_results(parse_results(feed))
+    parsed = parse_results(feed)
+    deduped = dedupe_results(parsed if payloads else parsed.drop("raw_json"))
     race_ids = races.select(F.col("raceId").alias("__race")).distinct()
     joined = deduped.join(race_ids, deduped["raceId"] == race_ids["__race"], "left")
     rules = result_rules(F.col("__race").isNotNull())

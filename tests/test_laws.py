@@ -170,6 +170,21 @@ def test_exact_vector_topk_matches_brute_force(spark):
         assert have == want
 
 
+def test_equal_vectors_are_ranked_by_id_in_small_slices(spark, monkeypatch):
+    monkeypatch.setattr(rt, "MAX_SIMILARITIES", 7)
+    items = spark.createDataFrame([(f"c{i:02d}", [1.0, float(i % 3)]) for i in range(40, 0, -1)], "chunk_id string, embedding array<double>").repartition(3)
+    asked = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "id string, embedding array<double>")
+    found = {(r.id, r["rank"]): r.chunk_id for r in rt.exact_vector_topk(asked, items, 3).collect()}
+    assert found == {("a", 1): "c03", ("a", 2): "c06", ("a", 3): "c09", ("b", 1): "c02", ("b", 2): "c05", ("b", 3): "c08"}
+
+
+def test_every_row_without_a_key_is_kept(spark):
+    rows = [(None, 1, "x"), (None, 1, "x"), (None, 2, None), (7, 1, "old"), (7, 2, "new"), (7, 2, "new")]
+    found = latest_per_key(spark.createDataFrame(rows, "k int, t int, v string").repartition(4), "k", "t", keep_null_keys=True)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, 1, "x"), (None, 1, "x"), (None, 2, None), (7, 2, "new")], key=str)
+    assert "monotonically" not in found._jdf.queryExecution().toString()
+
+
 def test_bm25_matches_direct_formula(spark):
     docs = [("d1", "Red car wins the race"), ("d2", "the blue car"), ("d3", "rain race race"), ("d4", "Ünïcode wins")]
     questions = [("q1", "race car"), ("q2", "ünïcode"), ("q3", "nothing here")]
