@@ -1,27 +1,29 @@
 """Token counts of whole texts without building their token ids.
 
 Where a tokenizer only uses blanks to separate words, the number of pieces of a
-word depends on nothing else. Every task then counts the pieces of each distinct
-word once, looks the numbers up for the word frequencies of each document, and sums
-them. Documents never leave their task. A tokenizer that keeps blanks encodes whole texts.
+word depends on nothing else. The pieces of every distinct word of the corpus are
+then counted once, joined to the word frequencies of the documents, and summed. A
+tokenizer that keeps blanks encodes whole texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paddock.tables import load
 
-#: Distinct words that a task remembers; beyond it, they are counted anew.
-REMEMBERED = 400_000
+#: Bytes of text whose words a task groups at a time.
+BLOCK = 8_000_000
 TOKEN_LIMIT = 2048
 
 
@@ -30,44 +32,73 @@ def _drops_blanks(tokenizer: Tokenizer) -> bool:
     return tokenizer.pre_tokenizer is not None and [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b  c")] == ["a", "b", "c"]
 
 
-def _count(text: str, tokenizer: Tokenizer, cut: bool, pieces: dict[str, int]) -> int:
-    if not cut:
-        return len(tokenizer.encode(text, add_special_tokens=False))
-    frequency = Counter(text.replace("\n", " ").split(" "))
-    for word in [w for w in frequency if w not in pieces]:
-        pieces[word] = len(tokenizer.encode(word, add_special_tokens=False))
-    return sum([pieces[word] * n for word, n in frequency.items()])
-
-
 def token_count(text: str | Column, definition: str) -> Column:
-    """The number of tokens of a text column, as a long; null and empty texts have none.
-
-    ``definition`` is the content of a tokenizer's JSON file. Counts equal the
-    length of the library's encoding without added special tokens, truncation or
-    padding; special strings inside a text count as the library treats them.
-    """
+    """The number of tokens of each text of a column, as a long; null and empty texts have none."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cut = _drops_blanks(tokenizer)
-        pieces: dict[str, int] = {}
         for texts in batches:
-            counts = []
-            for text in texts:
-                if len(pieces) > REMEMBERED:
-                    pieces.clear()
-                counts.append(_count(text, tokenizer, cut, pieces) if text else 0)
-            yield pd.Series(counts, dtype="int64")
+            yield pd.Series([len(tokenizer.encode(text, add_special_tokens=False)) if text else 0 for text in texts], dtype="int64")
 
     return count(text)
 
 
+def _word_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts and distinct word: the rows that hold it, counted from ``first``, and how often each does."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            block = batch.slice(start, stop - start)
+            words = pc.split_pattern(pc.replace_substring(block["_text"], "\n", " "), " ")
+            distinct = pc.list_flatten(words).dictionary_encode()
+            if not len(distinct):
+                continue
+            held = distinct.indices.to_numpy().astype(np.int64) * len(block) + pc.list_parent_indices(words).to_numpy()
+            held, times = np.unique(held, return_counts=True)
+            word, place = np.divmod(held, len(block))
+            offsets = pa.array(np.searchsorted(word, np.arange(len(distinct.dictionary) + 1)), pa.int32())
+            rows = block["_row"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    distinct.dictionary,
+                    pa.array(np.full(len(distinct.dictionary), rows[0])),
+                    pa.ListArray.from_arrays(offsets, pa.array((rows[place] - rows[0]).astype(np.int32))),
+                    pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
+                ],
+                ["word", "first", "places", "times"],
+            )
+
+
+def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every document and ``n_tokens``, the number of tokens of its text, as a long.
+
+    ``definition`` is the content of a tokenizer's JSON file. Counts equal the
+    length of the library's encoding without added special tokens, truncation or
+    padding; special strings inside a text count as the library treats them. Null
+    and empty texts have no tokens, and repeated rows are counted each.
+
+    Rows are told apart by their place in the input, so ``documents`` has to be a
+    stored table: its rows keep their places when a lost task runs again.
+    """
+    if not _drops_blanks(Tokenizer.from_str(definition)):
+        return documents.select(*keep, token_count(text, definition).alias("n_tokens"))
+    row = F.monotonically_increasing_id().alias("_row")
+    texts = documents.select(row, F.col(text).alias("_text"))
+    frequencies = texts.mapInArrow(_word_frequencies, "word string, first long, places array<int>, times array<int>")
+    pieces = frequencies.select("word").distinct().withColumn("pieces", token_count("word", definition))
+    held = frequencies.join(pieces, "word").select("first", "pieces", F.explode(F.arrays_zip("places", "times")).alias("held"))
+    totals = held.groupBy((F.col("first") + F.col("held.places")).alias("_row")).agg(F.sum(F.col("pieces") * F.col("held.times")).alias("_total"))
+    counted = documents.select(row, *keep).join(totals, "_row", "left")
+    return counted.select(*keep, F.coalesce("_total", F.lit(0)).cast("long").alias("n_tokens"))
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Bytes and tokens of every document under the lower-casing word tokenizer, and whether it exceeds the context limit."""
     definition = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
-    documents = load(spark, folder, "documents")
-    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_count("text", definition).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    sized = load(spark, folder, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
+    return count_tokens(sized, definition, ["doc_id", "n_bytes"]).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
