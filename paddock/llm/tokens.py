@@ -1,15 +1,15 @@
 """Token counts of whole texts without building their token ids.
 
 Where a tokenizer only uses blanks to separate words, the number of pieces of a
-word depends on nothing else. The pieces of every distinct word of the corpus are
-then counted once, joined to the word frequencies of the documents, and summed. A
+pre-token depends on nothing else. The pieces of every distinct pre-token of the
+corpus are then counted once, joined to those of the documents, and summed. A
 tokenizer that keeps blanks encodes whole texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from paddock.tables import load
 
 #: Bytes of text whose words a task groups at a time.
-BLOCK = 8_000_000
+BLOCK = 16_000_000
 TOKEN_LIMIT = 2048
 
 
@@ -46,31 +46,38 @@ def token_count(text: str | Column, definition: str) -> Column:
     return count(text)
 
 
-def _word_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts and distinct word: the rows that hold it, counted from ``first``, and how often each does."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = (np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist()
-        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
-            block = batch.slice(start, stop - start)
-            words = pc.split_pattern(pc.replace_substring(block["_text"], "\n", " "), " ")
-            distinct = pc.list_flatten(words).dictionary_encode()
-            if not len(distinct):
-                continue
-            held = distinct.indices.to_numpy().astype(np.int64) * len(block) + pc.list_parent_indices(words).to_numpy()
-            held, times = np.unique(held, return_counts=True)
-            word, place = np.divmod(held, len(block))
-            offsets = pa.array(np.searchsorted(word, np.arange(len(distinct.dictionary) + 1)), pa.int32())
-            rows = block["_row"].to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    distinct.dictionary,
-                    pa.array(np.full(len(distinct.dictionary), rows[0])),
-                    pa.ListArray.from_arrays(offsets, pa.array((rows[place] - rows[0]).astype(np.int32))),
-                    pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
-                ],
-                ["word", "first", "places", "times"],
-            )
+def _pre_tokens(words: list[str], tokenizer: Tokenizer) -> Iterator[list[str]]:
+    """The parts of each word that are encoded independently; a word with a special string in it stays whole."""
+    whole = {word for token in tokenizer.get_added_tokens_decoder().values() for word in words if token.content in word}
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    for word in words:
+        normal = normalize(word)
+        yield [word] if word in whole else [normal[start:stop] for _, (start, stop) in split(normal)]
+
+
+def _pre_token_rows(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per block of texts and distinct pre-token, with the rows that hold it, each as often as it does."""
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(definition)
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = (np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist()
+            for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+                block = batch.slice(start, stop - start)
+                words = pc.split_pattern(pc.replace_substring(block["_text"], "\n", " "), " ")
+                distinct = pc.list_flatten(words).dictionary_encode()
+                parts = pa.array(list(_pre_tokens(distinct.dictionary.to_pylist(), tokenizer)), pa.list_(pa.string()))
+                known = parts.flatten().dictionary_encode()
+                held = pa.ListArray.from_arrays(parts.offsets, known.indices).take(distinct.indices)
+                code = held.flatten().to_numpy()
+                order = pa.array(np.argsort(code, kind="stable"))
+                rows = block["_row"].take(pc.list_parent_indices(words)).take(pc.list_parent_indices(held).take(order))
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(known.dictionary)))])
+                yield pa.RecordBatch.from_arrays([known.dictionary, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)], ["word", "rows"])
+
+    return grouped
 
 
 def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: str = "text") -> DataFrame:
@@ -88,10 +95,9 @@ def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: s
         return documents.select(*keep, token_count(text, definition).alias("n_tokens"))
     row = F.monotonically_increasing_id().alias("_row")
     texts = documents.select(row, F.col(text).alias("_text"))
-    frequencies = texts.mapInArrow(_word_frequencies, "word string, first long, places array<int>, times array<int>")
-    pieces = frequencies.select("word").distinct().withColumn("pieces", token_count("word", definition))
-    held = frequencies.join(pieces, "word").select("first", "pieces", F.explode(F.arrays_zip("places", "times")).alias("held"))
-    totals = held.groupBy((F.col("first") + F.col("held.places")).alias("_row")).agg(F.sum(F.col("pieces") * F.col("held.times")).alias("_total"))
+    words = texts.mapInArrow(_pre_token_rows(definition), "word string, rows array<long>")
+    pieces = words.select("word").distinct().withColumn("pieces", token_count("word", definition))
+    totals = words.join(pieces, "word").select("pieces", F.explode("rows").alias("_row")).groupBy("_row").agg(F.sum("pieces").alias("_total"))
     counted = documents.select(row, *keep).join(totals, "_row", "left")
     return counted.select(*keep, F.coalesce("_total", F.lit(0)).cast("long").alias("n_tokens"))
 
