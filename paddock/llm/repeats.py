@@ -17,6 +17,11 @@ string starts. Only the digests of snippets are dealt by anchor at first:
 
 A snippet that its task has seen before is settled there. A passage that a large part
 of all documents share therefore sends one digest per task and not one per document.
+
+At the edges of such a passage, nearly every document has a snippet of its own with
+the same anchor. These crowded anchors are found first. Their snippets are dealt by
+digest, and then as hashes of single strings, of which each task again sends only the
+first of a kind, so no anchor is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -35,6 +40,12 @@ LENGTH = 100
 ANCHOR = 32
 #: Bytes of text whose snippets a task holds at a time.
 CHUNK = 32_000_000
+#: An anchor with more different snippets than this is crowded.
+MANY = 1000
+#: Fewer different snippets in one chunk don't count towards a crowd.
+SEVERAL = 4
+#: Single strings that a task holds at a time.
+STRINGS = 1_000_000
 _PLACE = np.uint64((1 << 21) - 1)
 
 
@@ -80,36 +91,82 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _settle(parts)
 
 
+def _crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The number of different snippets of every anchor that has several in a chunk."""
+    for table in _cut(batches):
+        counts = table.loc[table["digest"].notna(), "anchor"].value_counts()
+        counts = counts[counts >= SEVERAL]
+        yield pd.DataFrame({"anchor": counts.index.to_numpy(), "n": counts.to_numpy()})
+
+
 def _marks(texts: DataFrame) -> DataFrame:
     """Per document, the ranges that repeat something (``again``) and the snippets still to be compared."""
     long_enough = texts.where(F.col("document").isNotNull() & (F.octet_length("raw") >= LENGTH)).select("document", "raw")
-    snippets = long_enough.mapInPandas(_cut, "anchor long, digest long, document long, start long, stop long").repartition("anchor")
+    # At most one anchor for every MANY snippets, so the list is small enough to send to every task.
+    crowds = long_enough.mapInPandas(_crowds, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > MANY)
+    snippets = long_enough.mapInPandas(_cut, "anchor long, digest long, document long, start long, stop long").join(F.broadcast(crowds), "anchor", "left")
+    # With its digest in the anchor's place, a crowded snippet meets only its equals.
+    snippets = snippets.withColumn("anchor", F.coalesce(F.when(F.col("n").isNotNull(), F.col("digest")), "anchor")).drop("n").repartition("anchor")
+    crowded = F.coalesce(F.col("anchor") == F.col("digest"), F.lit(False))
     met = Window.partitionBy("anchor")
     # Rows that repeat a document under its own id tie, and neither is a repeat of the other.
     place = F.rank().over(Window.partitionBy("anchor", "digest").orderBy("document", "start"))
     marked = snippets.select(
-        "*", (F.col("digest").isNull() | (place > 1)).alias("again"), (F.min("digest").over(met) < F.max("digest").over(met)).alias("differ")
-    ).where("again or differ")
-    return marked.groupBy("document").agg(F.collect_list(F.struct("start", "stop", "anchor", "again")).alias("marks"))
+        "*", crowded.alias("crowded"), (F.col("digest").isNull() | (place > 1)).alias("again"), (F.min("digest").over(met) < F.max("digest").over(met)).alias("differ")
+    ).where("again or differ or crowded")
+    return marked.groupBy("document").agg(F.collect_list(F.struct("start", "stop", "anchor", "crowded", "again")).alias("marks"))
+
+
+UNSETTLED = "anchor long, document long, start long, stop long, again boolean, snippet binary"
 
 
-def _bytes_of_unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row with its bytes for every snippet that has to be compared."""
+def _single_strings(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Strings under their hashes in place of an anchor, and joined ranges of those that occur earlier in the same parts."""
+    table = _settle(parts)
+    return table.assign(again=table["digest"].isna().astype(bool), snippet=None).drop(columns="digest")
+
+
+def _send_unsettled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with its bytes for every snippet that has to be compared; crowded ones as single strings."""
+    strings, held = [], 0
     for batch in batches:
-        rows = [
-            (anchor, document, start, raw[start:stop])
-            for document, raw, starts, stops, anchors in zip(batch["document"], batch["raw"], batch["starts"], batch["stops"], batch["anchors"])
-            if starts is not None and raw is not None
-            for start, stop, anchor in zip(starts.tolist(), stops.tolist(), anchors.tolist())
-            if stop <= len(raw)
-        ]
-        yield pd.DataFrame(rows, columns=["anchor", "document", "start", "snippet"])
+        rows = []
+        for document, raw, starts, stops, anchors, crowded in zip(*(batch[c] for c in ("document", "raw", "starts", "stops", "anchors", "crowded"))):
+            if starts is None or raw is None:
+                continue
+            for start, stop, anchor, single in zip(starts.tolist(), stops.tolist(), anchors.tolist(), crowded.tolist()):
+                if stop > len(raw):
+                    continue
+                if not single:
+                    rows.append((anchor, document, start, stop, False, raw[start:stop]))
+                    continue
+                hashes = rolling.windows(rolling.running_sums(np.frombuffer(raw, np.uint8, stop - start, start)), LENGTH).view(np.int64)
+                places = np.arange(start, start + len(hashes))
+                strings.append((hashes, hashes, np.full(len(hashes), int(document)), places, places + LENGTH))
+                held += len(hashes)
+            if held > STRINGS:
+                yield _single_strings(strings)
+                strings, held = [], 0
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in UNSETTLED.split(", ")])
+    if strings:
+        yield _single_strings(strings)
+
+
+def _unsettled(marked: DataFrame) -> DataFrame:
+    """What has to be compared, to be dealt by ``anchor``."""
+    open_marks = F.filter("marks", lambda m: ~m["again"])
+    return marked.select(
+        "document", "raw", open_marks["start"].alias("starts"), open_marks["stop"].alias("stops"), open_marks["anchor"].alias("anchors"), open_marks["crowded"].alias("crowded")
+    ).mapInPandas(_send_unsettled, UNSETTLED)
 
 
 def _repeated(table: pd.DataFrame) -> pd.DataFrame:
     """Byte ranges (document, start, stop) of the strings that an earlier snippet with the same anchor holds as well."""
-    table = table.drop_duplicates(["document", "start", "snippet"]).sort_values(["document", "start"], kind="stable")
-    found = []
+    table = table.sort_values(["document", "start"], kind="stable")
+    single = table["snippet"].isna()
+    strings = table[single].drop_duplicates(["anchor", "document", "start", "stop"])
+    found = [strings.loc[strings["again"].astype(bool) | strings.duplicated(["anchor", "again"]), ["document", "start", "stop"]]]
+    table = table[~single].drop_duplicates(["document", "start", "snippet"])
     # Anchors are independent of each other; blocks of whole anchors bound the memory.
     for _, block in table.groupby(table["anchor"].to_numpy() % max(1, len(table) // 20_000)):
         sizes = block["snippet"].str.len().to_numpy()
@@ -126,7 +183,7 @@ def _repeated(table: pd.DataFrame) -> pd.DataFrame:
         last = np.flatnonzero(again & ~np.append(again[1:] & (row[1:] == row[:-1]), False))
         starts = block["start"].to_numpy()
         found.append(pd.DataFrame({"document": block["document"].to_numpy()[row[edge]], "start": starts[row[edge]] + offset[edge], "stop": starts[row[last]] + offset[last] + LENGTH}))
-    return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"document": [], "start": [], "stop": []}, dtype="int64")
+    return pd.concat(found, ignore_index=True)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,12 +231,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     texts = documents.select(F.col(id_column).cast("long").alias("document"), F.col(text).cast("binary").alias("raw"))
     # Both uses of this join take all of its columns, so that Spark shuffles the texts once.
     marked = texts.join(_marks(texts), "document", "left")
-    unsettled = F.filter("marks", lambda m: ~m["again"])
-    compared = (
-        marked.select("document", "raw", unsettled["start"].alias("starts"), unsettled["stop"].alias("stops"), unsettled["anchor"].alias("anchors"))
-        .mapInPandas(_bytes_of_unsettled, "anchor long, document long, start long, snippet binary")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare, "document long, start long, stop long")
-    )
+    compared = _unsettled(marked).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compare, "document long, start long, stop long")
     edges = compared.groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("edges"))
     settled, none = F.filter("marks", lambda m: m["again"]), F.array().cast("array<long>")
     starts, stops = (F.concat(F.coalesce(settled[end], none), F.coalesce(f"edges.{end}", none)) for end in ("start", "stop"))
