@@ -107,16 +107,20 @@ def copies_per_size(sizes: DataFrame, most: int = 2) -> DataFrame:
     return sizes.withColumn("copies", F.col("copies").cast("long")).drop("_up_to", "_gap", "_room", "_used")
 
 
-def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", whole: bool = False) -> DataFrame:
     """How often each document is taken: (id, size, source_size, target, copies).
 
     ``size`` counts words between ASCII white space; a null text has none. The
     result depends on ids, sources and texts alone, so reruns agree. Repeated rows are
     documents of their own, and rows without an id or a source take part like any other.
+    With ``whole``, a struct column ``row`` holds all columns of the document.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    sized = documents.select(F.col(id_column).alias("id"), F.col(source).alias("source"), size.alias("size"))
-    seated = numbered(sized, F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id"), F.col("id"))
+    carried = [F.struct("*").alias("row")] if whole else []
+    sized = documents.select(F.col(id_column).alias("id"), F.col(source).alias("source"), size.alias("size"), *carried)
+    # Rows that share an id are told apart by their texts.
+    ties = [F.xxhash64(F.col("row")[text])] if whole else []
+    seated = numbered(sized, F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id"), F.col("id"), *ties)
     rated = balanced_rates(source_targets(seated))
     sizes = seated.groupBy("source", "size").agg(F.count("*").alias("n"), F.min("seat").alias("first")).alias("s")
     rated = rated.withColumnRenamed("source", "_source")
@@ -124,7 +128,7 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", sou
     sizes = sizes.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "n", "first", "source_size", "target", F.col("copies").alias("together"))
     extra = (F.col("seat") - F.col("first") < F.col("together") % F.col("n")).cast("long")
     return seated.join(sizes, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
-        F.col("id").alias(id_column), "size", "source_size", "target", (F.floor(F.col("together") / F.col("n")) + extra).alias("copies")
+        F.col("id").alias(id_column), "size", "source_size", "target", (F.floor(F.col("together") / F.col("n")) + extra).alias("copies"), *(["row"] if whole else [])
     )
 
 
@@ -135,5 +139,6 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_by_mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, numbered by ``copy`` from 1."""
-    taken = mix(documents).where("copies > 0").select("doc_id", "copies")
-    return documents.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    # Ids may be missing or repeated, so every row travels with its own number of copies.
+    taken = mix(documents, whole=True).where("copies > 0")
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
