@@ -224,7 +224,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id; documents without an id stay."""
-    groups = near_duplicate_groups(documents)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """One row of every near-duplicate group: the one with the smallest id, or one without an id if none has any."""
+    # Ids may be missing or repeated, so rows are told apart by a number of their own.
+    rows = settle(documents.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    groups = near_duplicate_groups(rows, "_row").select("_row", F.col("component_id").alias("_group"))
+    kept = rows.select("_row", order.alias("_order")).join(groups, "_row").groupBy("_group").agg(F.min("_order").alias("_first")).select("_first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
