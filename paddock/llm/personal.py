@@ -3,7 +3,8 @@
 E-mail addresses, IPv4 addresses, card numbers and international phone numbers
 are found by their formats and always reported. Loose generators then propose
 everything that resembles such data: numbers with separators, tokens with an at
-sign, written-out addresses, long mixed codes. Proposals may overlap each other.
+sign, written-out addresses, account numbers, long mixed codes, and whatever is
+assigned to a name such as "password". Proposals may overlap each other.
 Gradient-boosted trees score them by format and context, and a threshold
 calibrated on held-out rows decides which are reported as well.
 
@@ -82,9 +83,14 @@ def fixed_spans(text: str) -> list[Span]:
 
 #: Words that announce contact or payment details.
 CUES = re.compile(r"(?i)\b(?:tel|phone|fon|mobil|call|fax|mail|contact|kontakt|card|karte|carte|tarjeta|iban|konto|account|ssn|passport|ip|host|server)\b")
-ASSIGNED = re.compile(r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?$")
+CREDENTIAL = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
+ASSIGNED = re.compile(CREDENTIAL + "$")
+ASSIGNED_VALUE = re.compile(CREDENTIAL + r"([^\s\"'<>,;]{4,})")
 WRITTEN_ADDRESS = re.compile(r"(?i)\b[a-z0-9._-]{1,64}[ ]?[\[(]?\bat\b[\])]?[ ]?[a-z0-9-]{1,63}[ ]?[\[(]?\bdot\b[\])]?[ ]?[a-z]{2,12}\b")
-CODE = re.compile(r"[0-9][A-Za-z0-9_-]{11,}")
+CODE = re.compile(r"[A-Za-z0-9_-]{12,}")
+COUNTRY_CODE = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\Z")
+#: Account numbers whose groups may hold letters.
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b")
 
 
 def proposals(text: str) -> list[Span]:
@@ -92,8 +98,12 @@ def proposals(text: str) -> list[Span]:
     found = []
     for run in NUMERIC_RUN.finditer(text):
         start, end = run.start(), run.start() + len(run.group().rstrip(" ().-"))
-        if len(DIGITS.findall(text, start, end)) >= 7 and not text[start - 1 : start].isalnum() and not text[end : end + 1].isalnum():
-            found.append(("number", start - (start > 0 and text[start - 1] in "+("), end))
+        if len(DIGITS.findall(text, start, end)) >= 7 and not text[end : end + 1].isalnum():
+            if COUNTRY_CODE.search(text[max(0, start - 3) : start]):
+                found.append(("number", start - 2, end))
+            elif not text[start - 1 : start].isalnum():
+                found.append(("number", start - (start > 0 and text[start - 1] in "+("), end))
+    found += [("number", *m.span()) for m in ACCOUNT.finditer(text)]
     at = text.find("@")
     while at >= 0:
         start, end = at, at + 1
@@ -104,15 +114,12 @@ def proposals(text: str) -> list[Span]:
         if start < at and end > at + 1:
             found.append(("handle", start, end))
         at = text.find("@", end)
-    if " dot " in text or "dot]" in text or "dot)" in text:
+    lowered = text.lower()
+    if "dot " in lowered or "dot]" in lowered or "dot)" in lowered:
         found += [("handle", *m.span()) for m in WRITTEN_ADDRESS.finditer(text)]
-    for m in CODE.finditer(text):
-        start = m.start()
-        while start and m.start() - start < 64 and text[start - 1].isalnum():
-            start -= 1
-        if not m.group().isdigit():
-            found.append(("code", start, m.end()))
-    return found
+    found += [("code", *m.span()) for m in CODE.finditer(text) if DIGITS.search(m.group()) and not m.group().isdigit()]
+    found += [("code", m.start(1), m.start(1) + len(m.group(1).rstrip(".:)]}"))) for m in ASSIGNED_VALUE.finditer(text) if m.group(1).rstrip(".:)]}")]
+    return list(dict.fromkeys(found))
 
 
 def features(text: str, span: Span) -> list[float]:
