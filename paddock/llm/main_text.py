@@ -29,10 +29,20 @@ from paddock.tables import load
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-UNSEEN = frozenset("script style noscript template title textarea select option button svg math iframe object canvas audio video".split())
+#: Elements whose content is no mark-up; it ends at their end tag only.
+RAW = frozenset("script style title textarea iframe".split())
+#: Elements whose text isn't shown, up to where they or their parent close.
+HIDDEN = frozenset("noscript template select option button svg object canvas audio video annotation annotation-xml".split())
+#: Start tags that end a drawing left open.
+ENDS_SVG = frozenset("article main section p div h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre body".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
-CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img"
+    " math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
+)
+#: Elements that may stand inside a sentence.
+PHRASING = INLINE | HIDDEN
+CLOSED_BY_SIBLING = {"option": {"option"}, "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTENT = frozenset("article main content post entry story articlebody".split())
 BOILERPLATE = frozenset(
     "nav navigation menu header footer aside sidebar ad ads advert advertisement promo banner sponsored cookie cookies consent notice"
@@ -62,6 +72,7 @@ class _Element:
     innermost: int  # 1 below a content container, -1 below a boilerplate one, by the nearest such ancestor
     boilerplate: bool
     in_article: bool
+    hidden: bool = False
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -82,7 +93,7 @@ def blocks(page: str | None) -> list[Block]:
 
     def say(text: str) -> None:
         nonlocal linked, heading
-        if text:
+        if text and not stack[-1].hidden:
             parts.append(text)
             if not text.isspace():
                 heading = heading or any(e.tag in ("h1", "h2", "h3", "h4", "h5", "h6") for e in stack[-3:])
@@ -98,10 +109,10 @@ def blocks(page: str | None) -> list[Block]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name not in INLINE and name != "br":
-            close()
-        elif name == "br":
+        if name in ("br", "mtr", "mtd"):
             parts.append(" ")
+        elif name not in INLINE and not name.startswith("annotation"):
+            close()
         if tag[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == name:
@@ -110,22 +121,26 @@ def blocks(page: str | None) -> list[Block]:
                 if stack[depth].tag not in INLINE and name in INLINE:
                     break
             continue
-        if name in UNSEEN and not tag[3].endswith("/"):
+        if name in RAW and not tag[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name in VOID:
+        if name in VOID or name in HIDDEN and tag[3].endswith("/"):
             continue
-        if name not in INLINE:
-            while len(stack) > 1 and (stack[-1].tag in INLINE or stack[-1].tag == "p" or stack[-1].tag in CLOSED_BY_SIBLING.get(name, ())):
-                stack.pop()
+        if name in ENDS_SVG and stack[-1].hidden:
+            drawing = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in ("svg", "foreignobject")), 0)
+            if stack[drawing].tag == "svg":
+                del stack[drawing:]
+        closes = CLOSED_BY_SIBLING.get(name, ())
+        while len(stack) > 1 and (stack[-1].tag in closes or name not in PHRASING and (stack[-1].tag in INLINE or stack[-1].tag == "p")):
+            stack.pop()
         counter += 1
         names = {name, *(w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))} if tag[3] else {name}
         above = stack[-1]
         header_of_article = name == "header" and above.in_article
         boilerplate = bool(names & BOILERPLATE) and not header_of_article
         innermost = -1 if boilerplate else 1 if names & CONTENT else above.innermost
-        stack.append(_Element(name, counter, innermost, above.boilerplate or boilerplate, above.in_article or name in ARTICLE_TAGS))
+        stack.append(_Element(name, counter, innermost, above.boilerplate or boilerplate, above.in_article or name in ARTICLE_TAGS, above.hidden or name in HIDDEN))
     close()
     return found
 
