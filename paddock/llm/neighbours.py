@@ -131,12 +131,13 @@ def build_index(vectors: DataFrame, id_column: str, vector: str, copies: int) ->
     """Graphs over all usable vectors, one row per shard, written to the shared folder.
 
     Equal vectors are one point that remembers its ``copies`` smallest ids, which
-    is all that a search for fewer than ``copies`` neighbours can return. Vectors
+    is all that a search for fewer than ``copies`` neighbours can return. Repeated
+    rows count once, and an id with several vectors is found at each. Vectors
     of different length are kept in different shards. Rows with a null id are left out.
     """
     rows = vectors.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    smallest = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = rows.withColumn("_rank", smallest).where(F.col("_rank") <= copies).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("members"))
+    smallest = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    members = rows.withColumn("_rank", smallest).where(F.col("_rank") <= copies).groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("members"))
     points = settle(members.withColumn("dimension", F.size("vector")))
     sizes = {r.dimension: r["count"] for r in points.groupBy("dimension").count().collect()}
     first, shards = 0, F.lit(0)
@@ -163,10 +164,11 @@ def search(index: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
     """The ``k`` nearest indexed vectors of every query: (query_id, rank, id, score).
 
     ``score`` is the Euclidean distance; ties go to the smaller id, and a vector
-    with the query's own id is left out. Unusable queries find nothing. Queries
+    with the query's own id is left out. Every neighbour appears once: ids with
+    several vectors are as near as their nearest two. Unusable queries find nothing. Queries
     are dealt into blocks, and every block visits the shards of its vector length.
     """
-    wanted = settle(queries.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("query"), F.col(vector).cast("array<double>").alias("target")))
+    wanted = settle(queries.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("query"), F.col(vector).cast("array<double>").alias("target")).distinct())
     blocks = max(1, math.ceil(wanted.count() / QUERY_BLOCK))
     grouped = wanted.groupBy(F.size("target").alias("dimension"), F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("query", "target")).alias("queries"))
     visits = index.join(grouped, "dimension").repartition(max(1, index.count() * blocks))
@@ -187,11 +189,14 @@ def search(index: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
                     ids = np.where(found[:, :, None] < 0, -1, members[found]).reshape(len(own), -1)
                     score = np.repeat(distance, members.shape[1], axis=1)
                     score[(ids < 0) | (ids == own[:, None])] = np.inf
+                    by_id = np.lexsort((score, ids), axis=1)
+                    ids, score = np.take_along_axis(ids, by_id, 1), np.take_along_axis(score, by_id, 1)
+                    score[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
                     best = np.lexsort((ids, score), axis=1)[:, :k]
                     out = pd.DataFrame({"query_id": np.repeat(own, best.shape[1]), "id": np.take_along_axis(ids, best, 1).ravel(), "score": np.take_along_axis(score, best, 1).ravel()})
                     yield out[np.isfinite(out["score"])]
 
-    found = visits.mapInPandas(visit, "query_id long, id long, score double")
+    found = visits.mapInPandas(visit, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.min("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
