@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +48,28 @@ def sampled_texts(texts: DataFrame, id_column: str, text: str, count: int) -> Da
     ids = texts.select(id_column).where(F.col(id_column).isNotNull())
     chosen = ids.orderBy(F.xxhash64(id_column), id_column).limit(count)
     return texts.select(id_column, text).join(F.broadcast(chosen), id_column)
+
+
+#: Bits of a broadcast mark table: 8 MB whatever it marks.
+MARKS = 1 << 26
+PAGE = 1 << 15
+
+
+def broadcast_marks(rows: DataFrame, checksum: Column) -> Broadcast:
+    """A table of ``MARKS`` bits, set for the checksum (modulo ``MARKS``) of every row, for use with ``is_marked``.
+
+    It lets tasks skip most of what no row of an unbounded table asks for. Others
+    may share a checksum, so what passes still has to be joined with the rows.
+    """
+    bit = checksum % MARKS
+    pages = rows.select(F.floor(bit / PAGE).alias("page"), (bit % PAGE).alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    whole = bytearray(MARKS // 8)
+    for row in pages.toLocalIterator():
+        whole[row.page * PAGE // 8 : (row.page + 1) * PAGE // 8] = row.bits
+    return rows.sparkSession.sparkContext.broadcast(bytes(whole))
+
+
+def is_marked(marks: Broadcast, checksums: np.ndarray) -> np.ndarray:
+    """Whether each checksum is set in a table of ``broadcast_marks``."""
+    bits = checksums % MARKS
+    return (np.frombuffer(marks.value, np.uint8)[bits >> 3] >> (bits & 7)) & 1 == 1

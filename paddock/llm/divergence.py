@@ -5,7 +5,7 @@ iceberg refinement of byte prefixes: a first pass over the texts counts the docu
 of every short prefix, and each further pass extends only the prefixes that enough
 documents hold. A prefix is never rarer than the terms it begins, so nothing is lost,
 and the long tail of rare terms is never shuffled term by term. Tasks learn which
-prefixes are worth extending from a bitmap of fixed size; a prefix that passes by a
+prefixes are worth extending from a table of bits of fixed size; a prefix that passes by a
 hash collision is counted like any other and dropped by its exact count.
 
 Shares and divergences are whole numbers, so results do not depend on the order of sums.
@@ -19,17 +19,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.common import settle
+from paddock.llm.common import broadcast_marks, is_marked, settle
 from paddock.tables import load
 
-#: Bytes of the prefixes of the first level; every further level doubles the length.
-FIRST_PREFIX = 8
-#: Bits of the map that tells tasks which prefixes to extend: 8 MB at any corpus size.
-MAP_BITS = 1 << 26
-PAGE_BITS = 1 << 15
+#: Bytes of the prefixes of the first level, and how many times longer those of each further level are.
+FIRST_PREFIX, GROWTH = 8, 4
 #: Bytes of text that are cut into terms at a time.
 BLOCK = 4_000_000
 SCALE = 1_000_000_000
@@ -74,17 +72,15 @@ class _Terms:
         return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(self.letters[places])]).dictionary_encode()
 
 
-def _is_marked(lang: bytes, prefixes: list[bytes], bitmap: np.ndarray) -> np.ndarray:
-    seed = zlib.crc32(lang + b"\0")
-    bits = np.fromiter((zlib.crc32(p, seed) for p in prefixes), np.int64, len(prefixes)) % MAP_BITS
-    return (bitmap[bits >> 3] >> (bits & 7)) & 1 == 1
+def _checksums(lang: str, prefixes: list[bytes]) -> np.ndarray:
+    seed = zlib.crc32(lang.encode() + b"\0")
+    return np.fromiter((zlib.crc32(p, seed) for p in prefixes), np.int64, len(prefixes))
 
 
-def _count_prefixes(length: int, parent: int, bitmap, by_source: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents and uses of every prefix of ``length`` bytes whose first ``parent`` bytes are marked in ``bitmap``."""
+def _count_prefixes(length: int, parent: int, marks: Broadcast | None, by_source: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents and uses of every prefix of ``length`` bytes whose first ``parent`` bytes are marked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.frombuffer(bitmap.value, np.uint8) if bitmap else None
         for batch in batches:
             for block in _blocks(batch):
                 terms = _Terms(block["text"])
@@ -92,21 +88,23 @@ def _count_prefixes(length: int, parent: int, bitmap, by_source: bool) -> Callab
                 langs, sources = lang.dictionary, source.dictionary
                 lang = lang.indices.to_numpy().astype(np.int64)
                 group = lang * len(sources) + source.indices.to_numpy() if by_source else lang
-                chosen = np.arange(len(terms.length))
-                if marked is not None:
+                chosen, held = np.arange(len(terms.length)), None
+                if marks is not None:
                     if not by_source:
                         chosen = chosen[terms.length > parent]
                     held = terms.prefixes(chosen, parent)
-                    codes, size = held.indices.to_numpy().astype(np.int64), max(1, len(held.dictionary))
-                    pairs, place = np.unique(lang[terms.text[chosen]] * size + codes, return_inverse=True)
-                    keep = np.zeros(len(pairs), bool)
+                    size = max(1, len(held.dictionary))
+                    pairs = lang[terms.text[chosen]] * size + held.indices.to_numpy()
+                    keep = np.zeros(len(langs) * size, bool)
+                    keep[pairs] = True
                     for k, name in enumerate(langs.to_pylist()):
-                        own = np.flatnonzero(pairs // size == k)
-                        keep[own] = _is_marked(name.encode(), held.dictionary.take(pa.array(pairs[own] % size)).to_pylist(), marked)
-                    chosen = chosen[keep[place]]
+                        own = np.flatnonzero(keep[k * size : (k + 1) * size])
+                        keep[own + k * size] = is_marked(marks, _checksums(name, held.dictionary.take(pa.array(own)).to_pylist()))
+                    chosen, held = chosen[keep[pairs]], held.filter(pa.array(keep[pairs])) if parent == length else None
                 if not len(chosen):
                     continue
-                held = terms.prefixes(chosen, length)
+                if held is None:
+                    held = terms.prefixes(chosen, length)
                 size = 2 * len(held.dictionary)
                 code = 2 * held.indices.to_numpy().astype(np.int64) + (terms.length[chosen] <= length)
                 each, uses = np.unique(terms.text[chosen] * size + code, return_counts=True)
@@ -127,31 +125,25 @@ def _count_prefixes(length: int, parent: int, bitmap, by_source: bool) -> Callab
     return count
 
 
-def _bitmap(prefixes: DataFrame):
-    """Broadcast bits, ``MAP_BITS`` of them, set for every (lang, prefix)."""
-    bit = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "prefix")) % MAP_BITS
-    pages = prefixes.select(F.floor(bit / PAGE_BITS).alias("page"), (bit % PAGE_BITS).alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    whole = bytearray(MAP_BITS // 8)
-    for row in pages.toLocalIterator():
-        whole[row.page * PAGE_BITS // 8 : (row.page + 1) * PAGE_BITS // 8] = row.bits
-    return prefixes.sparkSession.sparkContext.broadcast(bytes(whole))
+def _marks(prefixes: DataFrame) -> Broadcast:
+    return broadcast_marks(prefixes, F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "prefix")))
 
 
 def frequent_terms(texts: DataFrame, least: int) -> DataFrame:
     """(lang, prefix) of every whole term that at least ``least`` documents of a language hold.
 
     ``texts`` has the string columns lang, source and text without nulls. A pass
-    over the texts is made for every doubling of the longest prefix still held by enough documents.
+    over the texts is made for every level up to the longest prefix still held by enough documents.
     """
-    length, parent, bitmap, kept = FIRST_PREFIX, 0, None, []
+    length, parent, marks, kept = FIRST_PREFIX, 0, None, []
     while True:
-        counted = texts.mapInArrow(_count_prefixes(length, parent, bitmap, by_source=False), PREFIXES)
+        counted = texts.mapInArrow(_count_prefixes(length, parent, marks, by_source=False), PREFIXES)
         level = settle(counted.groupBy("lang", "prefix", "whole").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least))
         kept.append(level.where("whole").select("lang", "prefix"))
         longer = level.where("not whole").select("lang", "prefix")
         if longer.isEmpty():
             break
-        length, parent, bitmap = 2 * length, length, _bitmap(longer)
+        length, parent, marks = GROWTH * length, length, _marks(longer)
     terms = kept[0]
     for level in kept[1:]:
         terms = terms.unionByName(level)
@@ -162,7 +154,7 @@ def term_uses(texts: DataFrame, least: int) -> DataFrame:
     """(lang, source, term, uses, lang_uses) of every frequent term in every source that uses it."""
     terms = frequent_terms(texts, least)
     longest = terms.agg(F.max(F.octet_length("prefix"))).first()[0] or 1
-    counted = texts.mapInArrow(_count_prefixes(longest, longest, _bitmap(terms), by_source=True), PREFIXES).where("whole")
+    counted = texts.mapInArrow(_count_prefixes(longest, longest, _marks(terms), by_source=True), PREFIXES).where("whole")
     uses = counted.groupBy("lang", "prefix", "source").agg(F.sum("documents").alias("documents"), F.sum("uses").alias("uses"))
     # One entry per source of the language, so that its totals need no second shuffle.
     gathered = uses.groupBy("lang", "prefix").agg(
