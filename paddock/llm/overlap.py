@@ -233,12 +233,16 @@ def overlapping_groups(documents: DataFrame, id_column: str = "doc_id", text: st
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     described = settle(texts.mapInPandas(lambda rows: _describe(rows, words), SETS))
     name = ["size", "name", "name2"]
-    distinct = described.where("size > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id"), F.any_value("counts").alias("counts"), F.any_value("slices").alias("slices"))
-    nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
+    rows = described.withColumn("row", F.monotonically_increasing_id()).where("size > 0 and id is not null")
+    # One row stands for all with the same set.
+    nodes = settle(rows.groupBy(*name).agg(F.min("row").alias("node"), F.min("id").alias("id"), F.any_value("counts").alias("counts")))
+    equals = rows.select("row", *name).join(nodes.select("node", *name), name).select("row", "node")
 
-    filed = nodes.select("node", F.explode("slices").alias("slice"))
-    firsts = filed.groupBy("slice").agg(F.min("node").alias("family"), F.max("node").alias("_last")).where("family < _last").drop("_last")
-    families = settle(filed.join(firsts, "slice").select("family", "node").distinct())
+    filed = rows.select("row", F.explode("slices").alias("slice"))
+    firsts = filed.groupBy("slice").agg(F.min("row").alias("first"), F.max("row").alias("_last")).where("first < _last").drop("_last")
+    shared = filed.join(firsts, "slice").select("first", "row").distinct().join(equals, "row")
+    shared = shared.join(equals.select(F.col("row").alias("first"), F.col("node").alias("family")), "first").where("family <> node").select("family", "node").distinct()
+    families = settle(shared.unionByName(shared.select("family", F.col("family").alias("node")).distinct()))
 
     wanted = nodes.join(families, "node", "left_semi").select("node", "id", *name)
     marks = broadcast_marks(wanted, F.crc32(F.col("id").cast("string").cast("binary")))
@@ -246,7 +250,7 @@ def overlapping_groups(documents: DataFrame, id_column: str = "doc_id", text: st
     sets = settle(computed.join(wanted, name).select("node", "size", "hashes"))
 
     points = nodes.select("node", "size", "counts")
-    links = settle(_links(families.where("family < node").select(F.col("family").alias("node"), F.col("node").alias("other")), sets))
+    links = settle(_links(families.where("family <> node").select(F.col("family").alias("node"), F.col("node").alias("other")), sets))
     for best in (True, False):
         groups = components(links)
         members = families.join(points, "node").join(groups, "node", "left").select("family", "node", F.coalesce("component", "node").alias("label"), "size", "counts")
