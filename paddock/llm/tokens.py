@@ -2,8 +2,13 @@
 
 Where a tokenizer only uses blanks to separate words, the number of pieces of a
 pre-token depends on nothing else. The pieces of every distinct pre-token of the
-corpus are then counted once, joined to those of the documents, and summed. A
+corpus are then counted once, joined to how often the documents hold them, and summed. A
 tokenizer that keeps blanks encodes whole texts.
+
+What stands between two blanks is always split into the same pre-tokens, so documents
+count these words. The most common words of the corpus, a bounded number, are sent to all
+tasks with their totals: they make up most of every text, and none of them gathers its
+occurrences in one task. All other words are joined.
 """
 
 from __future__ import annotations
@@ -16,14 +21,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from paddock.llm.common import settle
 from paddock.tables import load
 
 #: Bytes of text whose words a task groups at a time.
-BLOCK = 16_000_000
+BLOCK = 4_000_000
+#: Words sent to every task, at most, and the bytes of the longest among them.
+COMMON, COMMON_BYTES = 200_000, 60
 TOKEN_LIMIT = 2048
 
 
@@ -46,38 +56,73 @@ def token_count(text: str | Column, definition: str) -> Column:
     return count(text)
 
 
-def _pre_tokens(words: list[str], tokenizer: Tokenizer) -> Iterator[list[str]]:
+def pre_tokens(word: str | Column, definition: str) -> Column:
     """The parts of each word that are encoded independently; a word with a special string in it stays whole."""
-    whole = {word for token in tokenizer.get_added_tokens_decoder().values() for word in words if token.content in word}
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
-    for word in words:
-        normal = normalize(word)
-        yield [word] if word in whole else [normal[start:stop] for _, (start, stop) in split(normal)]
 
+    @F.pandas_udf("array<string>")
+    def split(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = Tokenizer.from_str(definition)
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str
+        for words in batches:
+            normal = [None if any(s in word for s in special) else normalize(word) for word in words]
+            yield pd.Series([[word] if text is None else [text[a:b] for _, (a, b) in parts(text)] for word, text in zip(words, normal)])
+
+    return split(word)
 
-def _pre_token_rows(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per block of texts and distinct pre-token, with the rows that hold it, each as often as it does."""
 
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]]:
+    """Blocks of rows, with their words and the place of each word's row in the block."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist()
+    for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+        block = batch.slice(start, stop - start)
+        words = pc.split_pattern(pc.replace_substring(block["_text"], "\n", " "), " ")
+        yield block, pc.list_parent_indices(words).to_numpy(), pc.list_flatten(words).dictionary_encode()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, words in _word_blocks(batch):
+            uses = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses)], ["word", "uses"])
+
+
+def _sum_common(common: Broadcast, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every row with the tokens of its common words and a list of its other words."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, pieces = pa.array(common.value[0], pa.string()), np.array([*common.value[1], 0], np.int64)
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["_text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            cuts = (np.flatnonzero(np.diff(ends // BLOCK)) + 1).tolist()
-            for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
-                block = batch.slice(start, stop - start)
-                words = pc.split_pattern(pc.replace_substring(block["_text"], "\n", " "), " ")
-                distinct = pc.list_flatten(words).dictionary_encode()
-                parts = pa.array(list(_pre_tokens(distinct.dictionary.to_pylist(), tokenizer)), pa.list_(pa.string()))
-                known = parts.flatten().dictionary_encode()
-                held = pa.ListArray.from_arrays(parts.offsets, known.indices).take(distinct.indices)
-                code = held.flatten().to_numpy()
-                order = pa.array(np.argsort(code, kind="stable"))
-                rows = block["_row"].take(pc.list_parent_indices(words)).take(pc.list_parent_indices(held).take(order))
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(known.dictionary)))])
-                yield pa.RecordBatch.from_arrays([known.dictionary, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)], ["word", "rows"])
-
-    return grouped
+            for block, rows, words in _word_blocks(batch):
+                place = pc.fill_null(pc.index_in(words.dictionary, known), len(known)).to_numpy()[words.indices.to_numpy()]
+                totals = np.bincount(rows, pieces[place], len(block)).astype(np.int64)
+                rare = place == len(known)
+                offsets = np.append(0, np.cumsum(np.bincount(rows[rare], minlength=len(block)))).astype(np.int32)
+                others = words.dictionary.take(words.indices.filter(pa.array(rare)))
+                yield pa.RecordBatch.from_arrays([*(block[c] for c in keep), pa.array(totals), pa.ListArray.from_arrays(pa.array(offsets), others)], [*keep, "_common", "_others"])
+
+    return summed
+
+
+def word_pieces(words: DataFrame, definition: str) -> DataFrame:
+    """``words`` with a column ``pieces``: the tokens of each distinct ``word``. Every distinct pre-token is encoded once."""
+    split = words.select("word", F.explode(pre_tokens("word", definition)).alias("part"))
+    pieces = split.select("part").distinct().withColumn("n", token_count("part", definition))
+    return words.join(split.join(pieces, "part").groupBy("word").agg(F.sum("n").alias("pieces")), "word")
+
+
+def _most_common(words: DataFrame) -> DataFrame:
+    """The most common short words, at most ``COMMON``: all those from some frequency on."""
+    short = words.where(F.octet_length("word") <= COMMON_BYTES).withColumn("level", F.floor(8 * F.log2("uses")))
+    level, count = None, 0
+    for row in short.groupBy("level").count().orderBy(F.desc("level")).toLocalIterator():
+        count += row["count"]
+        if count > COMMON:
+            break
+        level = row["level"]
+    return short.where(F.lit(False) if level is None else F.col("level") >= level).select("word", "pieces")
 
 
 def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: str = "text") -> DataFrame:
@@ -87,19 +132,21 @@ def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: s
     length of the library's encoding without added special tokens, truncation or
     padding; special strings inside a text count as the library treats them. Null
     and empty texts have no tokens, and repeated rows are counted each.
-
-    Rows are told apart by their place in the input, so ``documents`` has to be a
-    stored table: its rows keep their places when a lost task runs again.
     """
     if not _drops_blanks(Tokenizer.from_str(definition)):
         return documents.select(*keep, token_count(text, definition).alias("n_tokens"))
-    row = F.monotonically_increasing_id().alias("_row")
-    texts = documents.select(row, F.col(text).alias("_text"))
-    words = texts.mapInArrow(_pre_token_rows(definition), "word string, rows array<long>")
-    pieces = words.select("word").distinct().withColumn("pieces", token_count("word", definition))
-    totals = words.join(pieces, "word").select("pieces", F.explode("rows").alias("_row")).groupBy("_row").agg(F.sum("pieces").alias("_total"))
-    counted = documents.select(row, *keep).join(totals, "_row", "left")
-    return counted.select(*keep, F.coalesce("_total", F.lit(0)).cast("long").alias("n_tokens"))
+    texts = documents.select(*keep, F.col(text).alias("_text"))
+    counted = texts.select("_text").mapInArrow(_count_words, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    words = settle(word_pieces(settle(counted.where("word <> ''")), definition))
+    common = _most_common(words).toPandas()
+    # Two blanks in a row have an empty word between them.
+    shared = documents.sparkSession.sparkContext.broadcast((["", *common["word"]], [0, *common["pieces"]]))
+    schema = StructType([*documents.select(*keep).schema, StructField("_common", LongType()), StructField("_others", ArrayType(StringType()))])
+    summed = settle(texts.mapInArrow(_sum_common(shared, keep), schema)).withColumn("_row", F.monotonically_increasing_id())
+    others = summed.select("_row", F.explode("_others").alias("word")).groupBy("_row", "word").count()
+    rest = others.join(words, "word").groupBy("_row").agg(F.sum(F.col("count") * F.col("pieces")).alias("_rest"))
+    total = F.col("_common") + F.coalesce("_rest", F.lit(0))
+    return summed.drop("_others").join(rest, "_row", "left").select(*keep, total.cast("long").alias("n_tokens"))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
