@@ -33,7 +33,7 @@ from paddock.tables import load
 #: Bytes of text whose words a task groups at a time.
 BLOCK = 4_000_000
 #: Words sent to every task, at most, and the bytes of the longest among them.
-COMMON, COMMON_BYTES = 200_000, 60
+COMMON, COMMON_BYTES = 400_000, 60
 TOKEN_LIMIT = 2048
 
 
@@ -90,7 +90,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_common(common: Broadcast, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every row with the tokens of its common words and a list of its other words."""
+    """Every row with the tokens of its common words, and its other words with their frequencies."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pieces = pa.array(common.value[0], pa.string()), np.array([*common.value[1], 0], np.int64)
@@ -98,19 +98,20 @@ def _sum_common(common: Broadcast, keep: list[str]) -> Callable[[Iterator[pa.Rec
             for block, rows, words in _word_blocks(batch):
                 place = pc.fill_null(pc.index_in(words.dictionary, known), len(known)).to_numpy()[words.indices.to_numpy()]
                 totals = np.bincount(rows, pieces[place], len(block)).astype(np.int64)
-                rare = place == len(known)
-                offsets = np.append(0, np.cumsum(np.bincount(rows[rare], minlength=len(block)))).astype(np.int32)
-                others = words.dictionary.take(words.indices.filter(pa.array(rare)))
+                rare, size = place == len(known), max(1, len(words.dictionary))
+                each, uses = np.unique(rows[rare] * size + words.indices.to_numpy()[rare], return_counts=True)
+                offsets = np.append(0, np.cumsum(np.bincount(each // size, minlength=len(block)))).astype(np.int32)
+                others = pa.StructArray.from_arrays([words.dictionary.take(pa.array(each % size)), pa.array(uses)], ["word", "uses"])
                 yield pa.RecordBatch.from_arrays([*(block[c] for c in keep), pa.array(totals), pa.ListArray.from_arrays(pa.array(offsets), others)], [*keep, "_common", "_others"])
 
     return summed
 
 
 def word_pieces(words: DataFrame, definition: str) -> DataFrame:
-    """``words`` with a column ``pieces``: the tokens of each distinct ``word``. Every distinct pre-token is encoded once."""
-    split = words.select("word", F.explode(pre_tokens("word", definition)).alias("part"))
+    """(word, uses, pieces): distinct words with their tokens. Every distinct pre-token is encoded once."""
+    split = words.select("word", "uses", F.explode(pre_tokens("word", definition)).alias("part"))
     pieces = split.select("part").distinct().withColumn("n", token_count("part", definition))
-    return words.join(split.join(pieces, "part").groupBy("word").agg(F.sum("n").alias("pieces")), "word")
+    return split.join(pieces, "part").groupBy("word").agg(F.max("uses").alias("uses"), F.sum("n").alias("pieces"))
 
 
 def _most_common(words: DataFrame) -> DataFrame:
@@ -141,10 +142,11 @@ def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: s
     common = _most_common(words).toPandas()
     # Two blanks in a row have an empty word between them.
     shared = documents.sparkSession.sparkContext.broadcast((["", *common["word"]], [0, *common["pieces"]]))
-    schema = StructType([*documents.select(*keep).schema, StructField("_common", LongType()), StructField("_others", ArrayType(StringType()))])
+    frequencies = ArrayType(StructType([StructField("word", StringType()), StructField("uses", LongType())]))
+    schema = StructType([*documents.select(*keep).schema, StructField("_common", LongType()), StructField("_others", frequencies)])
     summed = settle(texts.mapInArrow(_sum_common(shared, keep), schema)).withColumn("_row", F.monotonically_increasing_id())
-    others = summed.select("_row", F.explode("_others").alias("word")).groupBy("_row", "word").count()
-    rest = others.join(words, "word").groupBy("_row").agg(F.sum(F.col("count") * F.col("pieces")).alias("_rest"))
+    others = summed.select("_row", F.explode("_others").alias("other")).select("_row", "other.*")
+    rest = others.join(words.select("word", "pieces"), "word").groupBy("_row").agg(F.sum(F.col("uses") * F.col("pieces")).alias("_rest"))
     total = F.col("_common") + F.coalesce("_rest", F.lit(0))
     return summed.drop("_others").join(rest, "_row", "left").select(*keep, total.cast("long").alias("n_tokens"))
 
