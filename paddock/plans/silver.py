@@ -111,7 +111,11 @@ def flag_results(feed: DataFrame, races: DataFrame, payloads: bool = True) -> Da
     messages stay out of the shuffle; the typed columns and flags are the same.
     """
     parsed = parse_results(feed)
-    deduped = dedupe_results(parsed if payloads else parsed.drop("raw_json"))
+    return judge_results(dedupe_results(parsed if payloads else parsed.drop("raw_json")), races)
+
+
+def judge_results(deduped: DataFrame, races: DataFrame) -> DataFrame:
+    """Results, one row each, with ``_passed`` and ``_failed_rules``."""
     race_ids = races.select(F.col("raceId").alias("__race")).distinct()
     joined = deduped.join(race_ids, deduped["raceId"] == race_ids["__race"], "left")
     rules = result_rules(F.col("__race").isNotNull())
