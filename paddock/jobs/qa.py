@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import retrieval as rt
+from paddock.operators.vector_index import VectorIndex, mean_recall
 from paddock.plans import articles, qa
 from paddock.session import checkpoint_root, run_folder
-from paddock.tables import load
+from paddock.tables import exists, load
 
 
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -189,3 +190,36 @@ def score_answers(spark: SparkSession, root: str) -> DataFrame:
 def conversations_without_user_message(spark: SparkSession, root: str) -> DataFrame:
     """Conversations with no non-blank user turn: errors of ``last_user_message``."""
     return qa.conversations_without_user_message(load(spark, root, "conversations"))
+
+
+#: Elements of the embedding model's vectors.
+VECTOR_SIZE = 128
+#: Mean recall that a search has to reach, and the questions on which it is measured, at most.
+LEAST_RECALL, MEASURED = 0.97, 500
+
+
+def chunk_embeddings_ann(spark: SparkSession, root: str, k: int = 5, index_dir: str | None = None) -> DataFrame:
+    """About the ``k`` chunks most similar to each question, per chunk size, from a stored index.
+
+    An index found in ``index_dir`` is used again, otherwise it is built there. More
+    lists are searched until the mean recall on a sample of the questions is high enough for every chunk size.
+    Recall and the share of vectors scored are written to ``report`` beside the index.
+    """
+    folder = index_dir or run_folder(spark, "chunk_vectors")
+    index = VectorIndex(spark, folder, VECTOR_SIZE)
+    if not exists(spark, f"{folder}/lists/_SUCCESS"):
+        index.build(load(spark, root, "chunk_vectors"), "chunk_id", "chunk_size", "embedding")
+    questions = load(spark, root, "question_vectors")
+    checkpoint_root(spark)
+    measured = questions.orderBy(F.xxhash64("id"), "id").limit(MEASURED).checkpoint()
+    exact = index.search(measured, "id", "embedding", k, None).checkpoint()
+    total = index.list_sizes().groupBy("part").agg(F.sum("vectors").alias("vectors"))
+    probes = 1
+    while True:
+        report = mean_recall(index.search(measured, "id", "embedding", k, probes), exact).join(total, "part").checkpoint()
+        if report.where(F.col("recall") < LEAST_RECALL).isEmpty():
+            break
+        probes *= 2
+    report.select(F.col("part").alias("chunk_size"), "recall", (F.col("scored") / F.col("vectors")).alias("share_scored"), F.lit(probes).alias("lists_searched")).write.mode("overwrite").parquet(f"{folder}/report")
+    found = index.search(questions, "id", "embedding", k, probes)
+    return found.select(F.col("query").alias("id"), F.col("part").cast("int").alias("chunk_size"), "rank", F.col("item").alias("chunk_id"), "score")
