@@ -26,3 +26,8 @@ def article_sections(spark: SparkSession, root: str) -> DataFrame:
 def chunk_articles(spark: SparkSession, root: str) -> DataFrame:
     newest = articles.newest_revisions(load(spark, root, "article_revisions"))
     return articles.chunk_pages(newest)
+
+
+def stale_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Logged answers whose source passages have changed or vanished since, so that they can be asked again."""
+    return articles.stale_answers(load(spark, root, "ask_log"), load(spark, root, "article_revisions"))

@@ -40,7 +40,7 @@ LANDED = ("result_feed", "race_files", "circuit_files", "constructor_files", "dr
 class StoredLakehouse:
     """Gold tables under ``root`` that are updated in place of being built again."""
 
-    def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None, buckets: int | None = None):
         checkpoint_root(spark)
         self.run_date = run_date or dt.date.today()
         keys = {name: by for name, (by, _) in GOLD.items()} | {name: [key] for name, key in KEPT.items()}

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs.star import Lakehouse
+from paddock.operators import quality as q
 from paddock.plans import checks
 from paddock.plans.silver import dedupe_results, parse_results
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, run_folder
+from paddock.tables import write_table
 
 
 def _now() -> dt.datetime:
@@ -27,6 +30,25 @@ def gold_declarative_checks(spark: SparkSession, root: str) -> DataFrame:
     return checks.declarative_reports(Lakehouse(spark, root, materialize=True).gold_tables())
 
 
+#: The column that names a row in the list of flagged gold rows.
+ROW_IDS = {"fact_results": "result_id", "dim_race": "race_id", "dim_circuit": "circuit_id", "dim_constructor": "constructor_id", "dim_driver": "driver_id", "agg_driver_season": "driver_id"}
+
+
+def gold_invalid_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gold rows that fail a check, with the names of the failed checks.
+
+    Writes ``valid`` and ``invalid`` rows of every checked table under ``out``; rows with warnings only stay valid.
+    """
+    out = out or run_folder(spark, "gold_invalid_rows")
+    tables, flagged = Lakehouse(spark, root, materialize=True).gold_tables(), []
+    for name, rules in checks.gold_checks().items():
+        checked = q.apply_checks(tables[name], rules).checkpoint()
+        for part, rows in zip(("valid", "invalid"), q.split_checked(checked)):
+            write_table(rows, f"{out}/{part}/{name}")
+        flagged.append(checked.select(F.lit(name).alias("table_name"), F.col(ROW_IDS[name]).cast("bigint").alias("row_id"), F.col("_errors").alias("errors"), F.col("_warnings").alias("warnings")))
+    return reduce(DataFrame.unionByName, flagged).where("size(errors) > 0 or size(warnings) > 0")
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Error checks failed, warn checks failed and empty gold tables, with the verdict."""
     tables = Lakehouse(spark, root, materialize=True).gold_tables()
@@ -123,9 +145,10 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
 def append_volume_log(tables: dict[str, DataFrame], log_path: str, log_ts: dt.datetime) -> DataFrame:
     """Append one row per table to the volume log and return the rows of this build."""
     entries = checks.volume_entries(tables, log_ts)
+    checkpoint_root(entries.sparkSession)
+    entries = entries.checkpoint()
     entries.write.mode("append").parquet(log_path)
-    spark = entries.sparkSession
-    return spark.read.parquet(log_path).where(F.col("log_ts") == F.lit(log_ts).cast("timestamp"))
+    return entries
 
 
 def volume_log(spark: SparkSession, root: str, log_path: str | None = None, now: dt.datetime | None = None) -> DataFrame:

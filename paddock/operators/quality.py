@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Rules = Mapping[str, Column | str]
@@ -126,10 +128,13 @@ def enforce_constraints(df: DataFrame, table: str, constraints: Sequence[Constra
 
 @dataclass(frozen=True)
 class Check:
-    """One declarative check: a name, its level and the column that flags a failing row."""
+    """One declarative check: a name, its level and the column that flags a failing row.
+
+    A uniqueness check has columns instead, as it depends on other rows.
+    """
 
     name: str
-    failing: Column
+    failing: Column | None
     criticality: str = "error"
     unique_cols: tuple[str, ...] = ()
 
@@ -159,22 +164,33 @@ def sql_expression(name: str, condition: str, criticality: str = "error") -> Che
 
 
 def is_unique(cols: Sequence[str], criticality: str = "error") -> Check:
-    """Every row of a repeated value set fails. Counted by a window over the columns."""
-    cols = list(cols)
-    w = Window.partitionBy(*cols)
-    return Check(f"is_unique:{','.join(cols)}", F.count(F.lit(1)).over(w) > 1, criticality, tuple(cols))
+    """Every row of a repeated value set fails; NULLs count as equal."""
+    return Check(f"is_unique:{','.join(cols)}", None, criticality, tuple(cols))
 
 
 def apply_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Adds ``_errors`` and ``_warnings``: names of the failed checks per level."""
+    """Adds ``_errors`` and ``_warnings``: names of the failed checks per level, in the given order.
+
+    Repeated value sets are counted apart and joined back, so no value set is gathered in one task.
+    """
+    failing = {}
+    for i, c in enumerate(checks):
+        failing[c.name] = c.failing
+        if c.unique_cols:
+            repeated = df.groupBy(*c.unique_cols).count().where("count > 1").select(*[F.col(u).alias(f"__{i}_{u}") for u in c.unique_cols], F.lit(True).alias(f"__repeated_{i}"))
+            df = df.join(repeated, reduce(and_, [F.col(u).eqNullSafe(F.col(f"__{i}_{u}")) for u in c.unique_cols]), "left").drop(*[f"__{i}_{u}" for u in c.unique_cols])
+            failing[c.name] = F.col(f"__repeated_{i}")
+
     def names(level: str) -> Column:
-        return F.array_compact(F.array(*[F.when(c.failing, F.lit(c.name)) for c in checks if c.criticality == level] or [F.lit(None).cast("string")]))
-    return df.withColumn("_errors", names("error")).withColumn("_warnings", names("warn"))
+        failed = [F.when(failing[c.name], F.lit(c.name)) for c in checks if c.criticality == level]
+        return F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+
+    return df.withColumns({"_errors": names("error"), "_warnings": names("warn")}).drop(*[f"__repeated_{i}" for i in range(len(checks))])
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, invalid): invalid rows have at least one failed error or warn check."""
-    bad = (F.size("_errors") > 0) | (F.size("_warnings") > 0)
+    """(valid, invalid): a row is invalid if it failed a check of level error; invalid rows keep the names of their checks."""
+    bad = F.size("_errors") > 0
     return checked.where(~bad).drop("_errors", "_warnings"), checked.where(bad)
 
 

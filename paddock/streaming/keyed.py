@@ -22,11 +22,14 @@ BUCKET = "_bucket"
 class KeyedTable:
     """A table under ``root`` whose rows are found and replaced by ``keys``.
 
-    ``buckets`` is fixed when the table is first written; choose it so that a bucket fits a task.
+    The number of buckets is ``buckets``, or else the session's setting ``paddock.buckets``, and has to stay
+    the same for a table. An update writes at most one bucket for every key it touches, so
+    large tables want many: a bucket should be a small part of what a task handles.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 16):
-        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int | None = None):
+        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+        self.buckets = buckets or int(spark.conf.get("paddock.buckets", "16"))
         self._folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/lists")
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 

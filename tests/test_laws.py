@@ -222,20 +222,22 @@ def test_scoped_sync_merge_only_touches_batch_scopes(spark):
     assert got == [("1_a", 0), ("1_c", 5), ("2_a", 0)]
 
 
-def test_normalize_page_responses_first_request_wins(spark):
-    from paddock.plans.articles import normalize_page_responses
+def test_page_responses_with_text_are_found(spark):
+    from paddock.plans.articles import PAGE_RESPONSE, page_responses
 
     # made-up API responses for the test
-    rows = [
-        (1, '{"pages": [{"pageid": 10, "title": "A", "extract": "first", "fullurl": "u"}]}'),
-        (2, '{"pages": [{"pageid": 10, "title": "A", "extract": "second", "fullurl": "u"}]}'),
-        (3, '{"pages": [{"pageid": 11, "title": "B", "missing": true}]}'),
-        (4, '{"pages": [{"pageid": 12, "title": "C", "extract": "  "}]}'),
-        (5, 'not json'),
+    bodies = [
+        '{"source_file": "a", "response": {"query": {"pages": [{"pageid": 10, "title": "A", "extract": "first", "revisions": [{"revid": 5}]}]}}}',
+        '{"source_file": "b", "response": {"query": {"pages": [{"pageid": 11, "title": "B", "extract": " \\u00a0\\r\\n", "revisions": [{"revid": 6}]}]}}}',
+        '{"source_file": "c", "response": {"query": {"pages": [{"title": "C", "missing": true}]}}}',
+        '{"source_file": "d", "response": {"query": {"pages": [{"pageid": 12, "title": "D", "extract": ""}]}}}',
+        '{"source_file": "e", "response": {"query": {"pages": []}}}',
+        "not json",
     ]
-    raw = spark.createDataFrame(rows, "requested_at int, body string")
-    got = [(r.page_id, r.text) for r in normalize_page_responses(raw).collect()]
-    assert got == [(10, "first")]
+    raw = spark.createDataFrame([(b,) for b in bodies], "body string").select(F.from_json("body", PAGE_RESPONSE).alias("r")).select("r.*")
+    pages, missing = page_responses(raw)
+    assert [(r.page_id, r.revision_id, r.text) for r in pages.collect()] == [(10, 5, "first"), (11, 6, " \u00a0\r\n")]
+    assert sorted(str(r._source_file) for r in missing.collect()) == ["None", "c", "d", "e"]
 
 
 def test_index_sync_embeds_only_new_or_changed_and_drops_removed(spark, tmp_path):

@@ -154,3 +154,41 @@ def test_driver_history_does_not_depend_on_arrival_order(spark, sf0001, tmp_path
     b = star.driver_history_scd2(spark, sf0001)
     key = lambda r: tuple((v is None, str(v)) for v in r)
     assert sorted(out.collect(), key=key) == sorted(b.select(*out.columns).collect(), key=key)
+
+
+def test_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path):
+    from paddock.streaming import merges
+
+    schema = "id long, value int, _produced_at timestamp, _source_file string, _row_hash string, _processed_at timestamp"
+    stamp = __import__("datetime").datetime(2026, 1, 1)
+    (tmp_path / "landing").mkdir()
+    rows = [[(i, 0, stamp, "a") for i in range(5000)]] + [[(37 * k + i, k, stamp.replace(day=k + 1), "b") for i in range(2)] for k in range(1, 10)]
+    spark.conf.set("paddock.buckets", "200")
+    try:
+        for number, batch in enumerate(rows):
+            spark.createDataFrame(batch, "id long, value int, _produced_at timestamp, _source_file string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+            stream = spark.readStream.schema("id long, value int, _produced_at timestamp, _source_file string").parquet(f"{tmp_path}/landing")
+            empty = spark.createDataFrame([], schema).drop("_source_file")
+            out = merges.stream_upsert(stream, f"{tmp_path}/silver", f"{tmp_path}/ck", ["id"], ["value"], empty)
+            written = spark.read.parquet(f"{tmp_path}/silver/rows/{number}").count()
+            assert written == 5000 if number == 0 else written < 150
+        again = merges.stream_upsert(stream, f"{tmp_path}/silver", f"{tmp_path}/ck", ["id"], ["value"], empty)
+    finally:
+        spark.conf.unset("paddock.buckets")
+    assert sorted(again.collect()) == sorted(out.collect()) and again.count() == 5000
+    assert {r.id: r.value for r in again.where("value > 0").collect()} == {r[0]: r[1] for batch in rows[1:] for r in batch}
+
+
+def test_late_race_releases_streamed_results(spark, sf0001, tmp_path):
+    from paddock.jobs.star import Lakehouse
+    from paddock.sources.files import table_stream
+    from paddock.streaming import merges
+
+    lh = Lakehouse(spark, sf0001)
+    race = lh.silver_results.groupBy("raceId").count().orderBy(F.desc("count"), "raceId").first().raceId
+    paths = f"{tmp_path}/state", f"{tmp_path}/ck"
+    kept, _ = merges.stream_silver_results(table_stream(spark, sf0001, "result_feed"), lh.silver_races.where(F.col("raceId") != race), *paths)
+    assert kept.where(F.col("raceId") == race).count() == 0
+    kept, bad = merges.stream_silver_results(table_stream(spark, sf0001, "result_feed"), lh.silver_races, *paths)
+    assert sorted(kept.collect(), key=str) == sorted(lh.silver_results.collect(), key=str)
+    assert sorted(bad.collect(), key=str) == sorted(lh.quarantine_results.collect(), key=str)
