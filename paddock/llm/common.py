@@ -26,28 +26,34 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _one_each(texts: DataFrame, chosen: DataFrame, id_column: str, text: str) -> DataFrame:
+    """One text, the smallest, for each chosen id: a repeated id must not make the sample larger."""
+    found = texts.select(id_column, text).join(F.broadcast(chosen), id_column)
+    return found.groupBy(*chosen.columns).agg(F.min(text).alias(text))
+
+
 def training_rows(texts: DataFrame, labels: DataFrame, id_column: str, label: str, text: str, per_label: int) -> DataFrame:
     """A bounded training sample (id, label, text): up to ``per_label`` rows of every label, picked by a hash of the id.
 
-    Only ids and labels are ranked, and the rank limit is applied inside every
+    Only distinct ids and labels are ranked, and the rank limit is applied inside every
     partition before the shuffle. The chosen ids, ``per_label`` per label at
-    most, are small enough to send to every task that reads the texts.
+    most, are small enough to send to every task that reads the texts. An id
+    with several texts gives one of them, an id with several labels one row for each.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_column), id_column)
-    known = labels.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    known = labels.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull()).distinct()
     chosen = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
-    return texts.select(id_column, text).join(F.broadcast(chosen), id_column).select(id_column, label, text)
+    return _one_each(texts, chosen, id_column, text).select(id_column, label, text)
 
 
 def sampled_texts(texts: DataFrame, id_column: str, text: str, count: int) -> DataFrame:
-    """A bounded sample (id, text) of ``count`` rows, picked by a hash of the id.
+    """A bounded sample (id, text) of ``count`` rows, picked by a hash of the id; an id with several texts gives one of them.
 
     Every partition keeps its first ``count`` ids before they meet, and the
     chosen ones are small enough to send to every task that reads the texts.
     """
-    ids = texts.select(id_column).where(F.col(id_column).isNotNull())
-    chosen = ids.orderBy(F.xxhash64(id_column), id_column).limit(count)
-    return texts.select(id_column, text).join(F.broadcast(chosen), id_column)
+    ids = texts.select(id_column).where(F.col(id_column).isNotNull()).distinct()
+    return _one_each(texts, ids.orderBy(F.xxhash64(id_column), id_column).limit(count), id_column, text)
 
 
 #: Bits of a broadcast mark table: 8 MB whatever it marks.

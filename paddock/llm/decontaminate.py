@@ -11,7 +11,7 @@ overall similarity, so the search is by containment:
    candidate; with the window sizes bounded, a contained item goes unnoticed with
    a chance of less than one in ten thousand.
 4. Candidates are verified by counting their shingles in the whole document, as
-   text.
+   text. Items of fewer than five words are looked up word for word instead.
 
 Documents are read once, in place. The benchmark goes to the tasks in blocks of
 bounded size, one pass over the documents for each block.
@@ -63,10 +63,10 @@ def _word_hashes(raw: bytes) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
-def shingles(raw: bytes) -> np.ndarray:
-    """Hashes of all runs of five words in order; a text of fewer words is one shingle."""
+def shingles(raw: bytes, width: int = WORDS) -> np.ndarray:
+    """Hashes of all runs of ``width`` words in order; a text of fewer words is one shingle."""
     words = _word_hashes(raw)
-    width = min(WORDS, len(words))
+    width = min(width, len(words))
     if not width:
         return words
     total = np.zeros(len(words) - width + 1, np.uint64)
@@ -81,17 +81,21 @@ def _shingle_text(words: list[bytes], at: int) -> bytes:
 
 @dataclass(frozen=True)
 class ItemBlock:
-    """Benchmark items prepared for the search: their shingle texts, and MinHash values per size partition."""
+    """Benchmark items prepared for the search: their shingle texts, and MinHash values per size partition.
+
+    Items of fewer words than a shingle are kept by their number of words: sorted hashes and the items they belong to.
+    """
 
     ids: list[int]
     texts: list[frozenset[bytes]]
     partitions: dict[int, tuple[np.ndarray, np.ndarray]]
     flags: dict[int, np.ndarray]
+    short: dict[int, tuple[np.ndarray, list[int]]]
 
 
 def prepare(items: list[tuple[int, str | None]]) -> ItemBlock:
     """Index (id, text) items; items without words are left out."""
-    ids, texts, found = [], [], {}
+    ids, texts, found, brief = [], [], {}, {}
     for item, text in items:
         raw = normalised(text)
         hashes = shingles(raw)
@@ -99,8 +103,11 @@ def prepare(items: list[tuple[int, str | None]]) -> ItemBlock:
             continue
         words = raw.split()
         own = frozenset(_shingle_text(words, i) for i in range(len(hashes)))
-        size = max(SMALLEST, 1 << (len(hashes) - 1).bit_length())
-        found.setdefault(size, []).append((len(ids), (hashes * _FACTORS[:, None]).min(axis=1)))
+        if len(words) < WORDS:
+            brief.setdefault(len(words), []).append((int(hashes[0]), len(ids)))
+        else:
+            size = max(SMALLEST, 1 << (len(hashes) - 1).bit_length())
+            found.setdefault(size, []).append((len(ids), (hashes * _FACTORS[:, None]).min(axis=1)))
         ids.append(item)
         texts.append(own)
     partitions, flags = {}, {}
@@ -111,7 +118,19 @@ def prepare(items: list[tuple[int, str | None]]) -> ItemBlock:
         partitions[size] = (values[order], owners[order])
         flags[size] = np.zeros(1 << FLAG_BITS, bool)
         flags[size][values >> np.uint64(64 - FLAG_BITS)] = True
-    return ItemBlock(ids, texts, partitions, flags)
+    short = {width: (np.array([h for h, _ in sorted(rows)], np.uint64), [i for _, i in sorted(rows)]) for width, rows in brief.items()}
+    return ItemBlock(ids, texts, partitions, flags, short)
+
+
+def _short_items(raw: bytes, block: ItemBlock) -> list[int]:
+    """Items of a few words that stand in the text word for word; those of one word only if the text is nothing else."""
+    found, words = [], raw.split()
+    text = b" " + b" ".join(words) + b" "
+    for width, (table, owners) in block.short.items():
+        if len(words) == width or 1 < width < len(words):
+            near = np.flatnonzero(np.isin(table, shingles(raw, width)))
+            found += [owners[k] for k in near if b" " + next(iter(block.texts[owners[k]])) + b" " in text]
+    return found
 
 
 def _candidates(hashes: np.ndarray, block: ItemBlock) -> set[int]:
@@ -142,8 +161,8 @@ def find_items(text: str | None, block: ItemBlock, threshold: float) -> list[tup
     hashes = shingles(raw)
     if not hashes.size or not block.ids:
         return []
-    found = []
-    candidates = _candidates(hashes, block)
+    found = [(block.ids[i], 1.0) for i in _short_items(raw, block)] if block.short else []
+    candidates = _candidates(hashes, block) if block.partitions else set()
     if candidates:
         words = raw.split()
         present = {_shingle_text(words, i) for i in range(len(hashes))}

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,8 @@ from paddock.tables import load
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Class names such as has-sidebar describe the page's layout and not the element.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
 #: Elements whose content is no mark-up; it ends at their end tag only.
 RAW = frozenset("script style title textarea iframe".split())
 #: Elements whose text isn't shown, up to where they or their parent close.
@@ -52,6 +54,18 @@ BOILERPLATE = frozenset(
 ARTICLE_TAGS = ("article", "main")
 
 
+@dataclass(eq=False)
+class _Element:
+    tag: str
+    above: _Element | None = None  # the nearest element that isn't inline
+    depth: int = 0
+    innermost: int = 0  # 1 below a content container, -1 below a boilerplate one, by the nearest such ancestor
+    boilerplate: bool = False
+    in_form: bool = False  # a form may also stand around a whole page, so a content container inside it counts
+    in_article: bool = False
+    hidden: bool = False
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -59,35 +73,27 @@ class Block:
     text: str
     linked: int
     heading: bool
-    path: tuple[int, ...]
+    holder: _Element
     innermost: int
     boilerplate: bool
     in_article: bool
 
 
-@dataclass
-class _Element:
-    tag: str
-    number: int
-    innermost: int  # 1 below a content container, -1 below a boilerplate one, by the nearest such ancestor
-    boilerplate: bool
-    in_article: bool
-    hidden: bool = False
-
-
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in page order, without scripts, styles, comments and form controls."""
     found: list[Block] = []
-    stack = [_Element("", 0, 0, False, False)]
+    stack = [_Element("")]
     parts: list[str] = []
-    counter, linked, heading, at, page = 0, 0, False, 0, page or ""
+    opened: Counter[str] = Counter()
+    linked, heading, at, page = 0, False, 0, page or ""
+    last_tag = page.rfind(">")
 
     def close() -> None:
         nonlocal linked, heading
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             holder = next(e for e in reversed(stack) if e.tag not in INLINE)
-            found.append(Block(text, linked, heading, tuple(e.number for e in stack if e.tag not in INLINE), holder.innermost, holder.boilerplate, holder.in_article))
+            found.append(Block(text, linked, heading, holder, holder.innermost, holder.boilerplate or holder.in_form, holder.in_article))
         parts.clear()
         linked, heading = 0, False
 
@@ -99,10 +105,16 @@ def blocks(page: str | None) -> list[Block]:
                 heading = heading or any(e.tag in ("h1", "h2", "h3", "h4", "h5", "h6") for e in stack[-3:])
                 linked += len(text) if any(e.tag == "a" for e in stack[-4:]) else 0
 
+    def leave(depth: int) -> None:
+        """Close the elements from ``depth`` on."""
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while at < len(page):
-        tag = TAG.search(page, at)
+        # Without this, every unfinished tag would be read to the end of the page.
+        tag = TAG.search(page, at) if at <= last_tag else None
         if tag is None:
-            say(page[at:])
+            say(page[at:].partition("<!--")[0])
             break
         say(page[at : tag.start()])
         at = tag.end()
@@ -114,9 +126,9 @@ def blocks(page: str | None) -> list[Block]:
         elif name not in INLINE and not name.startswith("annotation"):
             close()
         if tag[1]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1 if opened[name] else 0, 0, -1):
                 if stack[depth].tag == name:
-                    del stack[depth:]
+                    leave(depth)
                     break
                 if stack[depth].tag not in INLINE and name in INLINE:
                     break
@@ -130,17 +142,26 @@ def blocks(page: str | None) -> list[Block]:
         if name in ENDS_SVG and stack[-1].hidden:
             drawing = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in ("svg", "foreignobject")), 0)
             if stack[drawing].tag == "svg":
-                del stack[drawing:]
+                leave(drawing)
         closes = CLOSED_BY_SIBLING.get(name, ())
         while len(stack) > 1 and (stack[-1].tag in closes or name not in PHRASING and (stack[-1].tag in INLINE or stack[-1].tag == "p")):
-            stack.pop()
-        counter += 1
-        names = {name, *(w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))} if tag[3] else {name}
+            leave(len(stack) - 1)
+        names = {name}
+        if tag[3] and name not in ("html", "body"):
+            names |= {w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", LAYOUT.sub("", "".join(filter(None, m.groups()))).lower())}
         above = stack[-1]
-        header_of_article = name == "header" and above.in_article
-        boilerplate = bool(names & BOILERPLATE) and not header_of_article
-        innermost = -1 if boilerplate else 1 if names & CONTENT else above.innermost
-        stack.append(_Element(name, counter, innermost, above.boilerplate or boilerplate, above.in_article or name in ARTICLE_TAGS, above.hidden or name in HIDDEN))
+        marked = names & BOILERPLATE - ({"header"} if name == "header" and above.in_article else set())
+        content = bool(names & CONTENT) and not marked
+        block = above if above.tag not in INLINE else above.above
+        opened[name] += 1
+        stack.append(
+            _Element(
+                name, block, block.depth + 1, -1 if marked else 1 if content else above.innermost,
+                bool(marked - {"form"}) or above.boilerplate and not (content and name == "main"),
+                marked == {"form"} or above.in_form and not content,
+                above.in_article or name in ARTICLE_TAGS, above.hidden or name in HIDDEN,
+            )
+        )
     close()
     return found
 
@@ -169,16 +190,23 @@ def fit(rows: np.ndarray, content: np.ndarray, hold: float = 0.01, steps: int =
     return weights
 
 
+def _steps(a: _Element, b: _Element) -> int:
+    """The number of steps between two elements in the document tree."""
+    steps = 0
+    while a is not b:
+        a, b = (a.above, b) if a.depth >= b.depth else (a, b.above)
+        steps += 1
+    return steps
+
+
 def ties(page: list[Block]) -> list[tuple[int, int, float]]:
     """Prices for labelling two neighbouring blocks differently."""
     edges, last_in = [], {}
     for i, block in enumerate(page):
-        holder = block.path[:-1]
+        holder = id(block.holder.above)
         near = {i - 1, last_in.get(holder, i - 1)} - {-1, i} if i else set()
         for j in near:
-            other = page[j].path
-            common = next((k for k, (a, b) in enumerate(zip(block.path, other)) if a != b), min(len(block.path), len(other)))
-            edges.append((j, i, 1.0 / (len(block.path) + len(other) - 2 * common + 1)))
+            edges.append((j, i, 1.0 / (_steps(block.holder, page[j].holder) + 1)))
         last_in[holder] = i
     return edges
 
