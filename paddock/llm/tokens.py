@@ -28,7 +28,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from tokenizers import Tokenizer
 
 from paddock.llm.common import settle
-from paddock.tables import load
+from paddock.session import run_folder
+from paddock.tables import load, write_table
 
 #: Bytes of text whose words a task groups at a time.
 BLOCK = 4_000_000
@@ -138,7 +139,10 @@ def count_tokens(documents: DataFrame, definition: str, keep: list[str], text: s
         return documents.select(*keep, token_count(text, definition).alias("n_tokens"))
     texts = documents.select(*keep, F.col(text).alias("_text"))
     counted = texts.select("_text").mapInArrow(_count_words, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    words = settle(word_pieces(settle(counted.where("word <> ''")), definition))
+    # Written as compressed tables, as they hold every distinct word of the corpus.
+    folder = run_folder(documents.sparkSession, "token_words")
+    distinct = write_table(counted.where("word <> ''"), f"{folder}/counted")
+    words = write_table(word_pieces(distinct, definition), f"{folder}/pieces")
     common = _most_common(words).toPandas()
     # Two blanks in a row have an empty word between them.
     shared = documents.sparkSession.sparkContext.broadcast((["", *common["word"]], [0, *common["pieces"]]))
