@@ -26,6 +26,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _hashed_low(id_column: str, wanted: int, count: Column) -> Column:
+    """True for some ids of the lowest hashes: all but surely ``wanted`` of ``count`` ids, and not many times more."""
+    place = F.xxhash64(id_column) / F.lit(float(1 << 64)) + 0.5
+    return place < (4 * wanted + 50) / count
+
+
 def _one_each(texts: DataFrame, chosen: DataFrame, id_column: str, text: str) -> DataFrame:
     """One text, the smallest, for each chosen id: a repeated id must not make the sample larger."""
     found = texts.select(id_column, text).join(F.broadcast(chosen), id_column)
@@ -35,13 +41,15 @@ def _one_each(texts: DataFrame, chosen: DataFrame, id_column: str, text: str) ->
 def training_rows(texts: DataFrame, labels: DataFrame, id_column: str, label: str, text: str, per_label: int) -> DataFrame:
     """A bounded training sample (id, label, text): up to ``per_label`` rows of every label, picked by a hash of the id.
 
-    Only distinct ids and labels are ranked, and the rank limit is applied inside every
-    partition before the shuffle. The chosen ids, ``per_label`` per label at
+    Only distinct ids and labels are ranked, and of a common label only those with low hashes, so
+    that the ranking stays small however many there are. The chosen ids, ``per_label`` per label at
     most, are small enough to send to every task that reads the texts. An id
     with several texts gives one of them, an id with several labels one row for each.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_column), id_column)
     known = labels.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull()).distinct()
+    counts = known.groupBy(label).agg(F.count("*").alias("_count"))
+    known = known.join(counts, label).where(_hashed_low(id_column, per_label, F.col("_count"))).drop("_count")
     chosen = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
     return _one_each(texts, chosen, id_column, text).select(id_column, label, text)
 
@@ -49,10 +57,11 @@ def training_rows(texts: DataFrame, labels: DataFrame, id_column: str, label: st
 def sampled_texts(texts: DataFrame, id_column: str, text: str, count: int) -> DataFrame:
     """A bounded sample (id, text) of ``count`` rows, picked by a hash of the id; an id with several texts gives one of them.
 
-    Every partition keeps its first ``count`` ids before they meet, and the
-    chosen ones are small enough to send to every task that reads the texts.
+    Only ids with low hashes are ordered, and the chosen ones are small
+    enough to send to every task that reads the texts.
     """
     ids = texts.select(id_column).where(F.col(id_column).isNotNull()).distinct()
+    ids = ids.where(_hashed_low(id_column, count, F.lit(max(1, ids.count()))))
     return _one_each(texts, ids.orderBy(F.xxhash64(id_column), id_column).limit(count), id_column, text)
 
 
