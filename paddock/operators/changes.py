@@ -2,18 +2,19 @@
 
 A change feed is an append-only frame with ``_change_type`` (insert,
 update_preimage, update_postimage, delete), ``_commit_version`` and
-``_commit_timestamp``. Every operator here is a join or a window keyed by the
-table key, so the work spreads over keys and never gathers in one task.
+``_commit_timestamp``. Every operator here is a join or a pass along the rows of
+each table key; long runs of one key are cut into slices for several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import latest_per_key
+from paddock.operators.sequences import carry, quantile_cuts
 
 INSERT, DELETE, PRE, POST = "insert", "delete", "update_preimage", "update_postimage"
 
@@ -92,6 +93,7 @@ def apply_change_sequence(
     keys: Sequence[str],
     cols: Sequence[str],
     gap_seconds: int = 1,
+    slices: int | None = None,
 ) -> DataFrame:
     """Apply changes to a type-2 history as if each version were applied in turn.
 
@@ -101,9 +103,10 @@ def apply_change_sequence(
     different one closes the open row at the commit time and opens a new row
     ``gap_seconds`` later, as does one with no open row.
 
-    The sequential rule is evaluated with windows: the open row is the state
-    before the first change, each change's predecessor state comes from
-    ``lag``, and a new row's end is the time of the next change that closes.
+    The sequential rule is evaluated along each key: the open row is the state
+    before the first change, each change sees the state before it, and a new row
+    ends at the time of the next change that closes. ``slices`` is the number of
+    parts that a key's changes are cut into; left out, it follows the session.
     """
     keys, cols = list(keys), list(cols)
     closed = history.where(F.col("valid_to").isNotNull())
@@ -119,17 +122,13 @@ def apply_change_sequence(
         (F.col("_commit_timestamp") + F.make_interval(secs=F.lit(gap_seconds))).alias("__from"),
     )
     ev = state.unionByName(ch)
-    w = Window.partitionBy(*keys).orderBy("__order")
-    exists = F.col("__kind") != DELETE
-    ev = ev.withColumn("__exists", exists).withColumn("__vals", F.struct(*cols))
-    ev = ev.withColumn("__prev_exists", F.coalesce(F.lag("__exists").over(w), F.lit(False)))
-    ev = ev.withColumn("__prev_vals", F.lag("__vals").over(w))
-    writes = F.col("__kind").isin(INSERT, POST)
-    opens = writes & (~F.col("__prev_exists") | _differs(cols, "__vals", "__prev_vals"))
+    cuts = quantile_cuts(changes, "_commit_version", slices)
+    ev = ev.withColumn("__exists", F.col("__kind") != DELETE).withColumn("__vals", F.struct(*cols))
+    ev = carry(ev, keys, "__order", F.struct("__exists", "__vals"), "__prev", cuts)
+    existed = F.coalesce(F.col("__prev.__exists"), F.lit(False))
+    opens = F.col("__kind").isin(INSERT, POST) & (~existed | _differs(cols, "__vals", "__prev.__vals"))
     ev = ev.withColumn("__opens", (F.col("__kind") == "__state") | opens)
-    ev = ev.withColumn("__closes_prev", F.col("__prev_exists") & ((F.col("__kind") == DELETE) | opens))
-    # Read backwards, the next closing change is the last one seen: a running value, one step per row.
-    later = Window.partitionBy(*keys).orderBy(F.desc("__order")).rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("__end", F.last(F.when(F.col("__closes_prev"), F.col("__ts")), ignorenulls=True).over(later))
+    ev = ev.withColumn("__closes_prev", existed & ((F.col("__kind") == DELETE) | opens))
+    ev = carry(ev, keys, "__order", F.when(F.col("__closes_prev"), F.col("__ts")), "__end", cuts, back=True)
     rows = ev.where("__opens").select(*keys, *cols, F.col("__from").alias("valid_from"), F.col("__end").alias("valid_to"))
     return closed.select(*keys, *cols, "valid_from", "valid_to").unionByName(rows)

@@ -1,18 +1,20 @@
 """Slowly changing dimension history from sequenced rows.
 
 The history is a function of all rows seen so far, not of their arrival
-order: late rows slot into place and interval ends are recomputed with a
-window over each key, so replays and any batch split give the same result.
+order: late rows slot into place and interval ends are recomputed along
+each key, so replays and any batch split give the same result. Long histories
+of one key are cut into slices that different tasks work on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import latest_per_key
+from paddock.operators.sequences import carry, quantile_cuts
 
 
 def null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
@@ -31,23 +33,26 @@ def scd2_from_sequence(
     tie_break: Sequence[str] = ("_source_file",),
     start_col: str = "__START_AT",
     end_col: str = "__END_AT",
+    slices: int | None = None,
 ) -> DataFrame:
     """Type-2 history: one row per version, ``[start, end)`` with an open newest version.
 
     Rows sharing a key and sequence value are reduced to one (greatest
     ``tie_break`` columns, then greatest tracked values). Consecutive versions
     whose tracked columns are equal, NULL-safely, collapse into the earliest.
+    ``slices`` is the number of parts that a key's rows are cut into; left out, it follows the session.
     """
     keys, tracked = list(keys), list(tracked)
     point = latest_per_key(df.select(*keys, sequence_by, *tracked, *tie_break), keys + [sequence_by], list(tie_break) + tracked)
-    w = Window.partitionBy(*keys).orderBy(sequence_by)
-    with_prev = point.withColumn("__cur", F.struct(*tracked)).withColumn("__prev", F.lag("__cur").over(w))
-    changed = with_prev.where(F.col("__prev").isNull() | ~null_safe_equal(tracked, "__cur", "__prev"))
-    return changed.select(
-        *keys, *tracked,
-        F.col(sequence_by).alias(start_col),
-        F.lead(sequence_by).over(w).alias(end_col),
-    )
+    changed = _versions(point, keys, sequence_by, tracked, quantile_cuts(df, sequence_by, slices))
+    return changed.select(*keys, *tracked, F.col(sequence_by).alias(start_col), F.col("__next").alias(end_col))
+
+
+def _versions(point: DataFrame, keys: list[str], order: str, tracked: list[str], cuts: Sequence[float]) -> DataFrame:
+    """Rows that differ from the key's row before them, with ``__next``: when the next such row begins."""
+    rows = carry(point.withColumn("__cur", F.struct(*tracked)), keys, order, F.col("__cur"), "__prev", cuts)
+    changed = rows.where(F.col("__prev").isNull() | ~null_safe_equal(tracked, "__cur", "__prev"))
+    return carry(changed, keys, order, F.col(order), "__next", cuts, back=True)
 
 
 def scd2_tracked_merge(
@@ -57,6 +62,7 @@ def scd2_tracked_merge(
     tracked: Sequence[str],
     carry: Sequence[str],
     tie_break: Sequence[str] = ("_source_file",),
+    slices: int | None = None,
 ) -> DataFrame:
     """Result of merging successive batches (by ``batch_col``) into an empty type-2 table.
 
@@ -66,15 +72,11 @@ def scd2_tracked_merge(
     the active row's closes it at the batch time and opens a new active row;
     any other change is ignored. Because ignored rows always share the active
     row's tracked values, the comparison with the previous batch's row is the
-    comparison with the active row, so one window replaces the batch loop.
+    comparison with the active row, so one pass along each key replaces the batch loop.
     """
     keys, tracked, carry = list(keys), list(tracked), [c for c in carry if c not in keys]
     cols = list(dict.fromkeys(carry + tracked))
     point = latest_per_key(df.select(*keys, batch_col, *cols, *tie_break), keys + [batch_col], list(tie_break) + tracked)
-    w = Window.partitionBy(*keys).orderBy(batch_col)
-    t = point.withColumn("__cur", F.struct(*tracked)).withColumn("__prev", F.lag("__cur").over(w))
-    opened = t.where(F.col("__prev").isNull() | ~null_safe_equal(tracked, "__cur", "__prev"))
-    nxt = F.lead(batch_col).over(w)
-    return opened.select(
-        *keys, *cols, F.col(batch_col).alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_active"),
-    )
+    opened = _versions(point, keys, batch_col, tracked, quantile_cuts(df, batch_col, slices))
+    until = F.col("__next")
+    return opened.select(*keys, *cols, F.col(batch_col).alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_active"))
