@@ -18,8 +18,10 @@ near misses of a format, and credentials without a name, score like the examples
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -197,13 +199,28 @@ def boost(rows: np.ndarray, positive: np.ndarray, held_out: np.ndarray, rounds:
     return SpanModel(tuple(trees), base, float(scores[order][good[-1]]) if good.size else 2.0)
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Covered:
+    """Spans of a text, asked whether a further span overlaps any of them; a question takes logarithmic time."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        ordered = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.reach[before - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Add a span that overlaps none of the others."""
+        place = bisect_left(self.starts, span[1])
+        self.starts.insert(place, span[1])
+        self.reach.insert(place, span[2])
 
 
 def _examples(text: str | None) -> list[tuple[list[float], bool]]:
-    fixed = fixed_spans(text or "")
-    return [(features(text, p), _overlaps(p, fixed) or bool(ASSIGNED.search(text[max(0, p[1] - 24) : p[1]]))) for p in proposals(text or "")]
+    fixed = Covered(fixed_spans(text or ""))
+    return [(features(text, p), fixed.overlaps(p) or bool(ASSIGNED.search(text[max(0, p[1] - 24) : p[1]]))) for p in proposals(text or "")]
 
 
 def train(documents: DataFrame, id_column: str = "doc_id", text: str = "text", sample: int = 4000) -> SpanModel:
@@ -228,12 +245,14 @@ def find_spans(text: str | None, model: SpanModel) -> tuple[list[Span], list[Spa
     fixed = fixed_spans(text)
     added: list[Span] = []
     if model.trees and model.threshold <= 1:
-        open_spans = [p for p in proposals(text) if not _overlaps(p, fixed)]
+        known, taken = Covered(fixed), Covered([])
+        open_spans = [p for p in proposals(text) if not known.overlaps(p)]
         if open_spans:
             scores = model.score(np.array([features(text, p) for p in open_spans], float))
             for i in np.argsort(-scores, kind="stable"):
-                if scores[i] >= model.threshold and not _overlaps(open_spans[i], added):
+                if scores[i] >= model.threshold and not taken.overlaps(open_spans[i]):
                     added.append(open_spans[i])
+                    taken.add(open_spans[i])
     return fixed, sorted(added)
 
 
