@@ -171,7 +171,12 @@ def search(index: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
     wanted = settle(queries.where(usable(vector) & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("query"), F.col(vector).cast("array<double>").alias("target")).distinct())
     blocks = max(1, math.ceil(wanted.count() / QUERY_BLOCK))
     grouped = wanted.groupBy(F.size("target").alias("dimension"), F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("query", "target")).alias("queries"))
-    visits = index.join(grouped, "dimension").repartition(max(1, index.count() * blocks))
+    # Shards of one vector length are numbered in a row; every pair of shard and block is a key of its own.
+    numbers = index.groupBy("dimension").agg(F.sequence(F.min("shard"), F.max("shard")).alias("shards"))
+    addressed = grouped.join(numbers, "dimension").select("block", "queries", F.explode("shards").alias("shard"))
+    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("block", F.col("block").cast("long"))
+    tasks = max(1, index.count() * blocks)
+    visits = copies.repartition(tasks, "shard", "block").join(addressed.repartition(tasks, "shard", "block"), ["shard", "block"])
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
