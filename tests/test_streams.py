@@ -192,3 +192,22 @@ def test_late_race_releases_streamed_results(spark, sf0001, tmp_path):
     kept, bad = merges.stream_silver_results(table_stream(spark, sf0001, "result_feed"), lh.silver_races, *paths)
     assert sorted(kept.collect(), key=str) == sorted(lh.silver_results.collect(), key=str)
     assert sorted(bad.collect(), key=str) == sorted(lh.quarantine_results.collect(), key=str)
+
+
+def test_repeated_messages_of_uneven_partitions_are_appended_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from paddock.streaming import bronze
+
+    def batch(rows):
+        envelope = "topic string, kafka_partition int, kafka_offset long, message_key string, raw_json string"
+        df = spark.createDataFrame([(*r, "k", "{}") for r in rows], envelope)
+        return df.withColumn("broker_ts", F.lit("2024-01-01").cast("timestamp")).withColumn("_ingested_at", F.current_timestamp())
+
+    path = f"{tmp_path}/bronze"
+    busy = [("t", 0, i) for i in range(1000, 1050)]
+    bronze.append_new_messages(batch(busy + [("t", 1, 0)]), path)
+    bronze.append_new_messages(batch(busy[40:] + [("t", 0, 1050), ("t", 1, 0), ("t", 1, 1), ("u", 0, 0)]), path)
+    bronze.append_new_messages(batch([]), path)
+    found = sorted(tuple(r) for r in spark.read.parquet(path).select("topic", "kafka_partition", "kafka_offset").collect())
+    assert found == sorted([*busy, ("t", 0, 1050), ("t", 1, 0), ("t", 1, 1), ("u", 0, 0)])
