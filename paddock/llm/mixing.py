@@ -1,10 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every source gets a target number of words. Among all ways to draw documents so
-that each source meets its target, the balanced one stays closest, in relative
-entropy per word, to taking everything once. Its document rates are exponentials
-of one multiplier per source, and the multipliers maximise a smooth concave dual:
-Newton steps solve it for all sources at once.
+that each source meets its target and no document is taken too often, the balanced
+one stays closest, in relative entropy, to taking everything once. A document weighs
+as much in this distance as its words and an average document's together. Its rate is then
+the exponential of one multiplier per source times a share that grows with its length
+but stays below one: long documents bear more of the change, and none is singled out.
+The multipliers maximise a concave dual, which Newton steps solve for all sources at once.
 
 Rates are then rounded to whole copies. Within a source, documents of equal size
 are interchangeable, so copies are settled per size: running totals are rounded
@@ -27,6 +29,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Passes that make up for rounding; each leaves less than one document that still fits.
 REPAIRS = 4
+#: Newton steps between two looks at how far the sources are from their targets.
+STEPS = 3
 
 
 def numbered(df: DataFrame, *order: Column) -> DataFrame:
@@ -67,23 +71,44 @@ def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0, weig
     return sources.select("source", "source_size", F.least(F.col("weight") * level, most * F.col("source_size")).alias("target"))
 
 
-def balanced_rates(targets: DataFrame, precision: float = 1e-9) -> DataFrame:
-    """``targets`` with a column ``rate``: the copies per word that meet each source's target.
+def balanced_rates(sizes: DataFrame, most: float = 2.0, precision: float = 1e-9) -> DataFrame:
+    """``sizes`` with a column ``rate``: the copies of each document that meet its source's target.
 
-    The dual of a source with S words and target T is ``m * T - S * (exp(m) - 1)``;
-    a Newton step adds ``T / S * exp(-m) - 1`` to its multiplier m. A source
-    without words or without a target has rate zero.
+    ``sizes`` has a row per source and size with the number of documents ``n``, the
+    ``source_size`` and the ``target``. With s words and a source's mean of a words, a
+    rate is ``exp(m * s / (s + a))``, at most ``most``. Newton steps on the logarithm of the
+    words taken find m; a step that leaves the known bounds of m halves them instead.
+    A source without words or without a target has rate zero.
     """
-    solved = targets.withColumn("_m", F.lit(0.0))
-    wanted = F.col("target") / F.nullif(F.col("source_size"), F.lit(0))
-    while True:
-        # Steps up are bounded, as a far start on the flat side would overshoot.
-        step = F.when(wanted > 0, F.least(wanted * F.exp(-F.col("_m")) - 1, F.lit(1.0))).otherwise(0.0)
-        solved = settle(solved.withColumn("_m", F.col("_m") + step))
-        gap = solved.agg(F.max(F.abs(wanted * F.exp(-F.col("_m")) - 1))).first()[0]
-        if gap is None or gap < precision or not solved.where(wanted > 0).head(1):
-            break
-    return solved.withColumn("rate", F.when(wanted > 0, F.exp("_m")).otherwise(0.0)).drop("_m")
+    # Sums in a fixed order, so that reruns agree to the last bit.
+    source = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    words, goal = F.col("n") * F.col("size"), F.col("target")
+    open_goal = (goal > 0) & (goal < most * F.col("source_size"))
+    solved = sizes.withColumn("_mean", F.col("source_size") / F.sum("n").over(source))
+    solved = solved.withColumn("_part", F.when(F.col("size") > 0, F.col("size") / (F.col("size") + F.col("_mean"))).otherwise(0.0))
+    solved = solved.withColumn("_least", F.min(F.when(F.col("size") > 0, F.col("_part"))).over(source))
+    down = F.least(F.lit(0.0), F.log(goal / F.nullif(F.col("source_size"), F.lit(0))))
+    solved = solved.withColumn("_m", F.lit(0.0)).withColumn("_low", down / F.col("_least")).withColumn("_high", F.log(F.lit(most)) / F.col("_least"))
+    rate = F.least(F.lit(most), F.exp(F.col("_m") * F.col("_part")))
+    gap = None
+    while gap is None or gap > precision:
+        # Several steps share one shuffle, as all their sums are by source.
+        for _ in range(STEPS):
+            slope = F.when(rate < most, words * rate * F.col("_part")).otherwise(0.0)
+            solved = solved.withColumns({"_taken": F.sum(words * rate).over(source), "_slope": F.sum(slope).over(source)})
+            low = F.when(F.col("_taken") <= goal, F.col("_m")).otherwise(F.col("_low"))
+            high = F.when(F.col("_taken") >= goal, F.col("_m")).otherwise(F.col("_high"))
+            solved = solved.withColumns({"_low": low, "_high": high})
+            step = F.log(goal / F.nullif(F.col("_taken"), F.lit(0.0))) * F.col("_taken") / F.nullif(F.col("_slope"), F.lit(0.0))
+            # Steps are bounded, as a source near its most copies is flat.
+            newton = F.col("_m") + F.signum(step) * F.least(F.abs(step), F.abs("_m") + 1)
+            inside = (newton > F.col("_low")) & (newton < F.col("_high"))
+            solved = solved.withColumn("_m", F.when(inside, newton).otherwise((F.col("_low") + F.col("_high")) / 2))
+        solved = settle(solved)
+        apart = F.least(F.abs(F.col("_taken") / goal - 1), (F.col("_high") - F.col("_low")) * F.col("_least"))
+        gap = solved.where(open_goal).agg(F.max(apart)).first()[0] or 0.0
+    whole = F.when((goal > 0) & (F.col("source_size") > 0), F.lit(most)).otherwise(0.0)
+    return solved.withColumn("rate", F.when(open_goal, rate).otherwise(whole)).select(*sizes.columns, "rate")
 
 
 def copies_per_size(sizes: DataFrame, most: int = 2) -> DataFrame:
@@ -121,10 +146,10 @@ def mix(documents: DataFrame, id_column: str = "doc_id", text: str = "text", sou
     # Rows that share an id are told apart by their texts.
     ties = [F.xxhash64(F.col("row")[text])] if whole else []
     seated = numbered(sized, F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64("id"), F.col("id"), *ties)
-    rated = balanced_rates(source_targets(seated))
+    targets = source_targets(seated).withColumnRenamed("source", "_source")
     sizes = seated.groupBy("source", "size").agg(F.count("*").alias("n"), F.min("seat").alias("first")).alias("s")
-    rated = rated.withColumnRenamed("source", "_source")
-    sizes = copies_per_size(sizes.join(rated, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
+    sizes = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    sizes = copies_per_size(balanced_rates(sizes))
     sizes = sizes.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "n", "first", "source_size", "target", F.col("copies").alias("together"))
     extra = (F.col("seat") - F.col("first") < F.col("together") % F.col("n")).cast("long")
     return seated.join(sizes, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
