@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.keys import latest_per_key
 from paddock.plans import gold, silver
 from paddock.session import checkpoint_root, run_folder
 from paddock.tables import load, write_table
@@ -129,6 +130,16 @@ class Lakehouse:
         }
 
 
+class FirstPublished(Lakehouse):
+    """The same tables if the first message of every result had stood: later corrections don't count."""
+
+    @cached_property
+    def judged_results(self) -> DataFrame:
+        parsed = silver.parse_results(self.table("result_feed")).drop("raw_json")
+        first = latest_per_key(parsed, "resultId", silver.MESSAGE_ORDER, newest=False, keep_null_keys=True)
+        return self._keep(silver.judge_results(first, self.silver_races))
+
+
 # ---------------------------------------------------------------- silver jobs
 
 def silver_results(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +231,14 @@ def driver_standing(spark: SparkSession, root: str) -> DataFrame:
     return marts.driver_standing(lh.agg_driver_season, lh.current_drivers)
 
 
+def standings_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How later corrections changed the season standings: points and rank as first published and as of today."""
+    from paddock.plans import marts
+    today, first = Lakehouse(spark, root), FirstPublished(spark, root)
+    drivers = today.current_drivers
+    return marts.standings_corrections(marts.driver_standing(first.agg_driver_season, drivers), marts.driver_standing(today.agg_driver_season, drivers))
+
+
 def constructor_standing(spark: SparkSession, root: str) -> DataFrame:
     """Season constructor table with each team's share of the season's points."""
     from paddock.plans import marts

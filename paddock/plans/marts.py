@@ -31,6 +31,17 @@ def driver_standing(agg_driver_season: DataFrame, current_drivers: DataFrame) ->
     )
 
 
+def standings_corrections(published: DataFrame, today: DataFrame) -> DataFrame:
+    """Drivers whose season points or rank differ between two versions of the standings, or whom only one has."""
+    key = ["driver_id", "season_year"]
+    old = published.select(*key, F.col("driver_name").alias("_name"), F.col("points").alias("published_points"), F.col("rnk").alias("published_rnk"))
+    both = old.join(today.select(*key, "driver_name", "points", "rnk"), key, "full_outer")
+    # Sums of the same points may differ in their last bits.
+    same = F.round("published_points", 6).eqNullSafe(F.round("points", 6)) & F.col("published_rnk").eqNullSafe(F.col("rnk"))
+    # A listed driver has a rank, even without points.
+    return both.where(~same).select(*key, F.coalesce("driver_name", "_name").alias("driver_name"), "published_points", "points", "published_rnk", "rnk")
+
+
 def constructor_standing(agg_constructor_season: DataFrame, dim_constructor: DataFrame) -> DataFrame:
     """Each team's share of its season's points; NULL when the season total is 0 or NULL."""
     j = agg_constructor_season.join(dim_constructor.select("constructor_id", "constructor_name"), "constructor_id", "inner")

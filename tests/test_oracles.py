@@ -2,7 +2,7 @@
 
 import pytest
 
-from paddock.jobs import articles, cdc, governance, ingest, layout, push, qa, quality, star, streams, weather
+from paddock.jobs import articles, cdc, governance, ingest, layout, push, qa, quality, star, streams, weather, withdrawals
 from tests.compare import SQL_DIR, assert_same_bag, sql_text
 
 JOBS = {
@@ -42,6 +42,7 @@ JOBS = {
     "role_visibility_audit": governance.role_visibility_audit,
     "sprint_results_silver": star.sprint_results_silver,
     "pushed_results_upsert": push.pushed_results_upsert,
+    "withdraw_files": withdrawals.withdraw_files,
     "ingest_typed_contract": push.ingest_typed_contract,
     "driver_scd2_merge": ingest.driver_scd2_merge,
     "evolve_append": layout.evolve_append,
