@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.parse import null_tokens, typed
+from paddock.functions.parse import computed_once, null_tokens, typed
 from paddock.tables import spread
 
 # Schema of rescued-data typing of a race result payload.
@@ -27,13 +27,13 @@ def with_literals(df: DataFrame, keep: list[str], json_col: str, fields: list[st
     """
     quoted = F.regexp_replace(json_col, NUMBER_TOKEN, '$1"$2"')
     schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = df.select(*keep, F.from_json(json_col, schema).alias("__read"), F.from_json(quoted, schema).alias("__written"))
+    parsed = df.select(*keep, computed_once(F.from_json(json_col, schema).alias("__read"), F.from_json(quoted, schema).alias("__written")))
 
     def text(field: str) -> Column:
         read, written = F.col("__read").getField(field), F.col("__written").getField(field)
         return null_tokens(F.when(read.rlike(NUMBER) & written.rlike(NUMBER), written).otherwise(read))
 
-    return parsed.select(*keep, *[text(f).alias(f) for f in fields])
+    return parsed.select(*keep, computed_once(*[text(f).alias(f) for f in fields]))
 
 
 def type_with_rescue(df: DataFrame, schema: dict[str, str] = RESCUE_SCHEMA, json_col: str = "raw_json",
