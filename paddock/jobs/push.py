@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.parse import null_tokens, parse_double, parse_integer
+from paddock.functions.parse import computed_once, null_tokens, parse_double, parse_integer
 from paddock.operators.keys import latest_per_key
 from paddock.operators.merge import hash_guarded_upsert, merge_counts
 from paddock.plans.silver import RACE_TOPIC, with_payload
@@ -55,9 +55,13 @@ def typed_contract(feed: DataFrame) -> DataFrame:
         msgs.select("topic", "kafka_partition", "kafka_offset", "raw_json", "broker_ts", "_ingested_at"),
         ["topic", "kafka_partition", "kafka_offset"], ["_ingested_at"], newest=False,
     )
-    text = with_payload(once, ["topic", "kafka_partition", "kafka_offset", "broker_ts"], "raw_json", list(CONTRACT))
-    typed = text.select(
-        *[_cast(_trimmed(F.col(k)), t).alias(name) for k, (name, t) in CONTRACT.items()],
+    source = ["topic", "kafka_partition", "kafka_offset", "broker_ts"]
+    text = with_payload(once, source, "raw_json", list(CONTRACT))
+    trimmed = text.select(*source, computed_once(*[_trimmed(F.col(k)).alias(k) for k in CONTRACT]))
+    typed = trimmed.select(
+        *source, computed_once(*[_cast(F.col(k), t).alias(name) for k, (name, t) in CONTRACT.items()]),
+    ).select(
+        *[name for name, _ in CONTRACT.values()],
         F.concat_ws(":", "topic", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string")).alias("_source_file"),
         F.col("broker_ts").alias("_produced_at"),
     )
