@@ -84,15 +84,20 @@ def stream_page_responses(stream: DataFrame, bronze: str, not_found: str, checkp
     """Page rows from raw responses, each (page, revision) once, from the file whose name comes first.
 
     Requests whose page was not found are written to ``not_found``, one folder per batch.
+    Opening many small files takes longest, so each is read once and its content kept until the batch is merged.
     """
     table = KeyedTable(stream.sparkSession, bronze, ["page_id", "revision_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pages, missing = articles.page_responses(batch)
-        missing.write.mode("overwrite").parquet(f"{not_found}/batch={batch_id}")
-        stored = table.read(batch_id - 1, pages)
-        rows = pages if stored is None else stored.select(*pages.columns).unionByName(pages)
-        table.replace(batch_id, pages, latest_per_key(rows, table.keys, ["_source_file"], newest=False))
+        batch.persist()
+        try:
+            pages, missing = articles.page_responses(batch)
+            missing.write.mode("overwrite").parquet(f"{not_found}/batch={batch_id}")
+            stored = table.read(batch_id - 1, pages)
+            rows = pages if stored is None else stored.select(*pages.columns).unionByName(pages)
+            table.replace(batch_id, pages, latest_per_key(rows, table.keys, ["_source_file"], newest=False))
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
     return table.read()
