@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,31 +38,35 @@ REQUIRED = ["result_id", "race_id", "driver_id", "constructor_id", "grid", "posi
 
 
 def _trimmed(c: Column) -> Column:
-    return null_tokens(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return null_tokens(F.trim(c, F.lit(" \t\n\x0b\f\r")))
 
 
 def _cast(c: Column, t: str) -> Column:
     if t in ("int", "bigint"):
-        return parse_integer(c, t)
+        return parse_integer(c, t, stripped=True)
     if t == "double":
-        return parse_double(c)
+        return parse_double(c, stripped=True)
     return c
 
 
-def typed_contract(feed: DataFrame) -> DataFrame:
-    """Race-topic messages, once each, as typed push records with an ``_accepted`` flag."""
+def typed_contract(feed: DataFrame, fields: Collection[str] = tuple(name for name, _ in CONTRACT.values())) -> DataFrame:
+    """Race-topic messages, once each, as typed push records with an ``_accepted`` flag.
+
+    ``fields`` are the record columns to make, at least the required ones; a payload's fields take most of the time.
+    """
+    contract = {k: (name, t) for k, (name, t) in CONTRACT.items() if name in fields}
     msgs = feed.where(F.col("topic") == RACE_TOPIC)
     once = latest_per_key(
         msgs.select("topic", "kafka_partition", "kafka_offset", "raw_json", "broker_ts", "_ingested_at"),
         ["topic", "kafka_partition", "kafka_offset"], ["_ingested_at"], newest=False,
     )
     source = ["topic", "kafka_partition", "kafka_offset", "broker_ts"]
-    text = with_payload(once, source, "raw_json", list(CONTRACT))
-    trimmed = text.select(*source, computed_once(*[_trimmed(F.col(k)).alias(k) for k in CONTRACT]))
+    text = with_payload(once, source, "raw_json", list(contract))
+    trimmed = text.select(*source, computed_once(*[_trimmed(F.col(k)).alias(k) for k in contract]))
     typed = trimmed.select(
-        *source, computed_once(*[_cast(F.col(k), t).alias(name) for k, (name, t) in CONTRACT.items()]),
+        *source, computed_once(*[_cast(F.col(k), t).alias(name) for k, (name, t) in contract.items()]),
     ).select(
-        *[name for name, _ in CONTRACT.values()],
+        *[name for name, _ in contract.values()],
         F.concat_ws(":", "topic", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string")).alias("_source_file"),
         F.col("broker_ts").alias("_produced_at"),
     )
@@ -78,7 +83,7 @@ def ingest_typed_contract(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_contract_rejects(spark: SparkSession, root: str) -> DataFrame:
     """One row: the number of race payloads rejected by the push-record contract."""
-    rejected = typed_contract(load(spark, root, "result_feed")).where(~F.col("_accepted"))
+    rejected = typed_contract(load(spark, root, "result_feed"), REQUIRED).where(~F.col("_accepted"))
     return rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
 
 
