@@ -24,7 +24,7 @@ def article_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_articles(spark: SparkSession, root: str) -> DataFrame:
-    newest = articles.newest_revisions(load(spark, root, "article_revisions"))
+    newest = articles.newest_stored_revisions(load(spark, root, "article_revisions"))
     return articles.chunk_pages(newest)
 
 

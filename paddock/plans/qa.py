@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.text import strip_ws, terms
+from paddock.operators.keys import with_candidates
 
 register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +36,7 @@ def build_prompts(questions: DataFrame, hits_by_size: dict[int, DataFrame], chun
     out = [questions.select("id", F.lit("no_rag").alias("config"), F.col("question").alias("user_message"),
                             F.array().cast("array<string>").alias("chunk_ids"))]
     for size, hits in hits_by_size.items():
-        h = hits.join(info, "chunk_id", "inner")
+        h = hits.join(with_candidates(info, hits, "chunk_id"), "chunk_id", "inner")
         blocks = h.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
             "rank", "chunk_id", context_block(F.col("rank"), F.col("title"), F.col("section"), F.col("chunk_text")).alias("block")
         ))).alias("hits"))
