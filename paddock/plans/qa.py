@@ -164,7 +164,7 @@ def recent_requests(log: DataFrame, n: int = 10) -> DataFrame:
 def hit_at_k(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """One row: share of answerable questions whose expected title is among the hits, and mean first rank."""
     ans = questions.where(F.col("answerable")).select("id", "expected_title")
-    titled = hits.join(chunks.select("chunk_id", "title"), "chunk_id", "inner")
+    titled = hits.join(with_candidates(chunks.select("chunk_id", "title"), hits, "chunk_id"), "chunk_id", "inner")
     match = titled.join(ans, "id").where(F.col("title") == F.col("expected_title")).groupBy("id").agg(F.min("rank").alias("first"))
     j = ans.join(match, "id", "left")
     return j.agg(
@@ -174,19 +174,22 @@ def hit_at_k(questions: DataFrame, hits: DataFrame, chunks: DataFrame) -> DataFr
 
 
 def matched_log(log: DataFrame, questions: DataFrame) -> DataFrame:
-    """Log rows matched to questions by exact text; texts shared by several questions are left out."""
+    """Log rows matched to questions by exact text; texts shared by several questions are left out.
+
+    ``refused`` (1.0 or 0.0) is set before the join, so reports that only count refusals don't shuffle the answers.
+    """
     uniq = questions.groupBy("question").agg(F.count(F.lit(1)).alias("n"), F.first("id").alias("qid"),
                                               F.first("answerable").alias("answerable"),
                                               F.first("expected_answer").alias("expected_answer")).where("n = 1")
     cfg = F.when(~F.col("use_retrieval"), F.lit("no_rag")).otherwise(F.concat(F.lit("rag_"), F.col("chunk_size").cast("string")))
-    return log.join(uniq.drop("n"), "question", "inner").withColumn("config", cfg)
+    refused = F.when(is_refusal_prefix(F.col("answer")), 1.0).otherwise(0.0)
+    return log.withColumn("refused", refused).join(uniq.drop("n"), "question", "inner").withColumn("config", cfg)
 
 
 def eval_summary(matched: DataFrame, hit_rates: DataFrame) -> DataFrame:
-    refused = F.when(is_refusal_prefix(F.col("answer")), 1.0).otherwise(0.0)
     g = matched.groupBy("config").agg(
-        F.bround(F.avg(F.when(~F.col("answerable"), refused)), 2).alias("honest_refusals"),
-        F.bround(F.avg(F.when(F.col("answerable"), refused)), 2).alias("false_refusals"),
+        F.bround(F.avg(F.when(~F.col("answerable"), F.col("refused"))), 2).alias("honest_refusals"),
+        F.bround(F.avg(F.when(F.col("answerable"), F.col("refused"))), 2).alias("false_refusals"),
         F.bround(F.avg("prompt_tokens"), 2).alias("avg_prompt_tokens"),
         F.bround(F.avg("latency_ms"), 2).alias("avg_latency_ms"),
     )

@@ -16,8 +16,8 @@ def no_small_joins(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def shuffled_rows(df) -> list[int]:
-    """Rows written by each shuffle of ``df``, which has been collected."""
+def shuffles(df) -> list:
+    """The shuffles in the plan of ``df``, which has been collected."""
     found, left = [], [df._jdf.queryExecution().executedPlan()]
     while left:
         node = left.pop()
@@ -27,11 +27,15 @@ def shuffled_rows(df) -> list[int]:
         elif "QueryStage" in kind:
             left.append(node.plan())
         elif kind == "Exchange":
-            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+            found.append(node)
         left += [node.children().apply(i) for i in range(node.children().size())]
     return found
 
 
+def shuffled_rows(df) -> list[int]:
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles(df)]
+
+
 def chunk_table(spark):
     rows = [(f"{i}_200_0000", f"Page {i}", "Introduction", f"text {i}") for i in range(300)]
     return spark.createDataFrame(rows, "chunk_id string, title string, section string, chunk_text string")
@@ -68,3 +72,22 @@ def test_prompts_shuffle_only_the_chunks_they_quote(spark, no_small_joins):
         ("a", "rag_200"): "Context:\n[1] Page 7 at Introduction\ntext 7\n\n[2] Page 9 at Introduction\ntext 9\n\nQuestion: who?",
     }
     assert 0 < max(shuffled_rows(prompts)) < 10
+
+
+def test_hit_rates_shuffle_only_the_titles_of_hits(spark, no_small_joins):
+    questions = spark.createDataFrame([("a", "Page 9", True), ("b", "Page 1", True)], "id string, expected_title string, answerable boolean")
+    hits = spark.createDataFrame([("a", "7_200_0000", 1), ("a", "9_200_0000", 2)], "id string, chunk_id string, rank int")
+    rates = qa.hit_at_k(questions, hits, chunk_table(spark))
+    assert [tuple(r) for r in rates.collect()] == [(0.5, 2.0)]
+    assert 0 < max(shuffled_rows(rates)) < 10
+
+
+def test_refusals_are_counted_without_shuffling_answers(spark, no_small_joins):
+    questions = spark.createDataFrame([("a", "who?", True, "he"), ("b", "what?", False, "-")], "id string, question string, answerable boolean, expected_answer string")
+    answers = [("who?", "She did."), ("who?", "I don't know. Maybe he."), ("what?", qa.NO_ANSWER_RAG), ("what?", None), ("why?", "Because.")]
+    log = spark.createDataFrame([(*row, True, 200, 10, 5.0) for row in answers], "question string, answer string, use_retrieval boolean, chunk_size int, prompt_tokens int, latency_ms double")
+    rates = spark.createDataFrame([("rag_200", 0.5)], "config string, hit_at_5 double")
+    summary = qa.eval_summary(qa.matched_log(log, questions), rates)
+    assert [tuple(r) for r in summary.collect()] == [("rag_200", 0.5, 0.5, 0.5, 10.0, 5.0)]
+    sent = [node.output().toString() for node in shuffles(summary)]
+    assert any("question#" in columns for columns in sent) and not any("answer#" in columns.replace("expected_answer#", "") for columns in sent)
